@@ -91,18 +91,27 @@ def require_columns(lines: DataFrame) -> None:
         raise ValueError(f"required columns missing from every file: {', '.join(missing)}")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` from whole-file rows ``(value, file_name)``.
+def bind_file_rows(files: DataFrame) -> DataFrame:
+    """``file_name, line_no`` and the raw text fields from whole-file rows ``(value, file_name)``.
 
-    Each file is one row, so its lines can be numbered; a file is the unit of
-    work, and many files spread over many tasks.  A trailing empty line (the
-    file's final newline) is not a data line.
+    Each file is one row, so its header (line 1) is bound to its data lines
+    inside that row: no join, which also makes this usable on a stream of
+    files.  A file is the unit of work, and many files spread over many tasks.
+    A trailing empty line (the file's final newline) is not a data line.
     """
     lines = F.split(F.col("value"), "\n", -1)
-    return (
-        files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-        .where(~((F.col("line") == "") & (F.col("pos") > 0)))
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
+    exploded = files.select(
+        "file_name",
+        split_csv_line(F.element_at(lines, 1)).alias("header"),
+        F.posexplode(lines).alias("pos", "line"),
+    ).where((F.col("pos") > 0) & ~((F.col("line") == "") | (F.col("line") == "\r")))
+    values = split_csv_line(F.col("line"))
+    return exploded.select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), values.alias("values"), "header"
+    ).select(
+        "file_name",
+        "line_no",
+        *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS],
     )
 
 
@@ -118,4 +127,4 @@ def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw text fields of every data line of the CSV files, bound by header name."""
-    return read_export_lines(file_lines(read_whole_files(spark, paths)))
+    return bind_file_rows(read_whole_files(spark, paths))
