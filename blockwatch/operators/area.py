@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blockwatch.functions.spatial import bounding_box, check_metric, distance, l1_distance, l2_distance
 from blockwatch.functions.time import year_quarter
+from blockwatch.sources.incident_table import tile_filter
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,12 @@ def select_area(incidents: DataFrame, area: Area) -> DataFrame:
     """Incidents strictly inside the area, repeats kept, labelled with ``year_quarter``.
 
     Null longitude is never inside.  A narrow projection of ``incidents`` keeps
-    the selection narrow: only the columns the caller reads are scanned.
+    the selection narrow: only the columns the caller reads are scanned.  On
+    the stored, tiled incident table the tile predicate prunes partitions.
     """
     inside = incidents.where(area.contains(F.col("latitude"), F.col("longitude")))
+    if area.radius_m > 0 and {"tile_x", "tile_y"} <= set(incidents.columns):
+        inside = inside.where(tile_filter(area.latitude, area.longitude, area.radius_m))
     return inside.withColumn("year_quarter", year_quarter(F.col("ts")))
 
 

@@ -16,6 +16,7 @@ from blockwatch.operators.area import STANDARD_AREA, Area, select_area, with_dis
 from blockwatch.operators.normalize import located, normalize_incidents
 from blockwatch.operators.report import area_report as _area_report
 from blockwatch.sources import export_files
+from blockwatch.sources.incident_table import write_incident_table
 from blockwatch.sources.tables import new_output_dir, read_table, write_table
 
 STANDARD_AREA_L2 = Area(STANDARD_AREA.latitude, STANDARD_AREA.longitude, STANDARD_AREA.radius_m, "l2")
@@ -50,8 +51,9 @@ def merged_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_incident_export(spark: SparkSession, root: str) -> DataFrame:
-    """Normalize the export and write the incident table."""
-    return write_table(incidents(spark, root), new_output_dir(spark, "incidents"))
+    """Normalize the export and write the incident table in its tiled layout."""
+    stored = write_incident_table(incidents(spark, root), new_output_dir(spark, "incidents"))
+    return stored.select(*INCIDENT_COLUMNS)
 
 
 def read_export_files(spark: SparkSession, root: str) -> DataFrame:
