@@ -1,4 +1,4 @@
-"""Reference SQL for the named jobs, written for DuckDB over the same tables.
+"""Expected SQL for the named jobs, written for DuckDB over the same tables.
 
 Each constant states, in plain SQL over views named like the tables
 (``incident_export``, ``incident_update``, ``export_line``, ``area_request``),
@@ -309,7 +309,7 @@ GROUP BY g.request_id, g.axis, g.violent, g.grid_index, g.position, g.total, g.h
 NORMALIZE_INCIDENT_EXPORT_SQL = f"SELECT {_COLS} FROM ({NORMALIZED_INCIDENTS_SQL})"
 
 # Job name -> the SQL stating its result.
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "normalize_incident_export": NORMALIZE_INCIDENT_EXPORT_SQL,
     "read_export_files": READ_EXPORT_FILES_SQL,
     "load_export_files": LOAD_EXPORT_FILES_SQL,
