@@ -1,7 +1,7 @@
 """The stored incident table, laid out for area queries.
 
 The normalized incidents are written as Parquet partitioned by a coarse
-spatial tile (``tile_x``, ``tile_y``: 2 km squares on the flat-earth grid with
+spatial tile (``tile_x``, ``tile_y``: 5 km squares on the flat-earth grid with
 origin 0, 0) and sorted by latitude inside each file.  An area query then
 prunes whole tile folders by their names and, inside the remaining files,
 skips row groups by their latitude and longitude statistics.
@@ -20,7 +20,7 @@ from blockwatch.columns import INCIDENT_COLUMNS
 from blockwatch.functions.spatial import METRES_PER_DEGREE_LATITUDE, METRES_PER_DEGREE_LONGITUDE, cell_index
 
 # Side of a storage tile in metres.
-TILE_M = 2000.0
+TILE_M = 5000.0
 TILE_COLUMNS = ("tile_x", "tile_y")
 
 
