@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatch.llm.exact_dedup import exact_duplicates
+from blockwatch.llm.jaccard_join import near_duplicate_groups
 from blockwatch.llm.mixing import mix_sources
 from blockwatch.llm.sharding import jump_shard, shard_rows
 from blockwatch.llm.text import or_empty, word_count
@@ -54,3 +55,8 @@ def document_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFra
         "slot",
         jump_shard(F.xxhash64("doc_id"), shards + 1).alias("grown_shard"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by links of 90 % similar three-word shingles."""
+    return near_duplicate_groups(read_table(spark, root, "documents"), words=3, percent=90)
