@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from blockwatch.llm.groups import broadcast_if_small, connected_components, join_groups
 from blockwatch.sources.tables import new_output_dir, write_table
 
-BLOCK_BITS = 256
+# Bits of a block. Sketches are stored folded, so long ones cost nothing, and in a short block
+# unrelated shingles would flip the same bit.
+BLOCK_BITS = 1 << 32
 FILTER_WORDS = 32  # 64-bit words of the short sketch that is compared before whole sets are
 
 
@@ -44,64 +46,109 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """Number and largest size of the band of a set size, and of the next band if it has partners there.
+def key_spaces(percent: int, largest: int = 1 << 31) -> list[tuple[int, int, int]]:
+    """``low, high, most`` for groups of set sizes, so that all linked pairs share a group.
 
-    Three steps of the largest size ratio between linked sets make a band.
+    ``most`` is the most shingles in which two linked sets of the group can differ. Sizes fall
+    into bands of three times the largest ratio between linked sets; pairs across the end of a
+    band have a narrow group of their own.
     """
-    low, number = 1, 0
-    while True:
+    spaces, low = [], 1
+    while low <= largest:
         high = max(low, int(low * (100 / percent) ** 3))
-        if size <= high:
-            after = (number + 1, max(high + 1, int((high + 1) * (100 / percent) ** 3)))
-            return [(number, high)] + ([after] if size * 100 >= percent * (high + 1) else [])
-        low, number = high + 1, number + 1
+        across = high * 100 // percent
+        spaces.append((low, high, 2 * high * (100 - percent) // (100 + percent)))
+        spaces.append((-(-(high + 1) * percent // 100), across, (high + across) * (100 - percent) // (100 + percent)))
+        low = high + 1
+    return spaces
 
 
-def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of a set: linked sets that differ have at least one in common.
+def spare_blocks(most: int) -> int:
+    return most // 4
 
-    In a band whose sets have up to ``high`` shingles, linked sets differ in at most d of
-    them. Of d + 1 + spare blocks, spare + 1 or more see no difference at all. Each set may
-    then leave out its ``spare`` emptiest blocks, which say little and would join
-    unrelated texts: the fullest block without a difference is never among them.
+
+def block_keys(hashes: np.ndarray, spaces: list[tuple[int, int, int]]) -> np.ndarray:
+    """Keys of a set's sketch blocks; the last ten bits are the number of the key space.
+
+    Sets that differ in ``most`` shingles or fewer agree in at least ``spare_blocks(most)`` + 1
+    of the ``most`` + 1 + ``spare_blocks(most)`` blocks.
     """
     keys = []
-    for number, high in size_bands(len(hashes), percent):
-        most = 2 * high * (100 - percent) // (100 + percent)
-        if most == 0:
-            continue  # only equal sets link
-        blocks = most + 1 + most // 8
+    for number, (low, high, most) in enumerate(spaces):
+        if low > len(hashes):
+            break
+        if len(hashes) > high or most == 0:  # without a difference allowed, only equal sets link
+            continue
+        blocks = most + 1 + spare_blocks(most)
         bits = mixed(hashes) % np.uint64(blocks * BLOCK_BITS)
-        block = (bits // np.uint64(BLOCK_BITS)).astype(np.int64)
-        # The exclusive or over a block's bits: bits flipped twice cancel out in it too.
-        order = np.argsort(block, kind="stable")
-        present, starts, filled = np.unique(block[order], return_index=True, return_counts=True)
-        folded = np.bitwise_xor.reduceat(mixed(bits + np.uint64(number << 40))[order], starts)
-        parity = mixed(np.arange(blocks) + (number << 40) + (1 << 60))
-        parity[present] ^= folded
-        count = np.zeros(blocks, np.int64)
-        count[present] = filled
-        keys.append(parity[np.argsort(-count, kind="stable")[: most + 1]])
+        # The exclusive or over a block's bits: a bit flipped twice cancels out in it too.
+        order = np.argsort(bits)
+        block = (bits[order] // np.uint64(BLOCK_BITS)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        own = mixed(np.array([number + 1]))
+        parity = mixed(np.arange(blocks)) ^ own
+        parity[block[starts]] ^= np.bitwise_xor.reduceat(mixed(bits[order] ^ own), starts)
+        keys.append(parity & np.uint64(2**64 - 1024) | np.uint64(number))
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-def _sketched(words: int, percent: int):
+def _described(words: int):
+    """Per text: size, digest and node number (64 bits of another digest) of its set."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            rows = []
             for text in batch.column("text"):
                 hashes = shingle_hashes(text.as_py(), words)
-                sizes.append(len(hashes))
-                digests.append(xxhash.xxh3_128_hexdigest(hashes.tobytes()) if len(hashes) else None)
-                keys.append(block_keys(hashes, percent).view(np.int64) if len(hashes) else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "size", "digest", "keys"],
-            )
+                rows.append((len(hashes), *set_names(hashes)) if len(hashes) else (0, None, None))
+            sizes, digests, nodes = zip(*rows) if rows else ((), (), ())
+            arrays = [pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(nodes, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "size", "digest", "node"])
+
+    return describe
+
+
+def set_names(hashes: np.ndarray) -> tuple[str, int]:
+    return xxhash.xxh3_128_hexdigest(hashes.tobytes()), xxhash.xxh3_64_intdigest(hashes.tobytes(), 1) - 2**63
 
-    return sketch
+
+def _keyed(words: int, percent: int):
+    """``key, node`` of every block; a task sends equal sets once."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spaces, sent = key_spaces(percent), set()
+        for batch in batches:
+            keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for text in batch.column("text"):
+                hashes = shingle_hashes(text.as_py(), words)
+                node = set_names(hashes)[1]
+                if len(hashes) and node not in sent:
+                    sent.add(node)
+                    keys.append(block_keys(hashes, spaces))
+                    nodes.append(np.full(len(keys[-1]), node))
+            arrays = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "node"])
+
+    return keyed
+
+
+def _shared_blocks(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``key, node, sharing`` of blocks that several sets share, without each set's commonest.
+
+    A linked pair agrees in more than ``spare`` blocks. Each set may therefore leave out the
+    ``spare`` blocks that most sets share: the rarest block in which a pair agrees is
+    never among them. Texts that have only a common passage are not compared because of it.
+    """
+    block = Window.partitionBy("key")
+    entries = texts.select("text").mapInArrow(_keyed(words, percent), "key long, node long")
+    entries = entries.select(
+        "key", "node", F.count("*").over(block).alias("sharing"), (F.min("node").over(block) < F.max("node").over(block)).alias("several")
+    )
+    entries = entries.where("several").select("key", "node", "sharing").distinct()
+    space = F.col("key").bitwiseAND(F.lit(1023))
+    spare = F.element_at(F.array(*[F.lit(spare_blocks(most)) for _, _, most in key_spaces(percent)]), (space + 1).cast("int"))
+    commonest = Window.partitionBy("node", space).orderBy(F.desc("sharing"), "key")
+    return entries.withColumn("place", F.row_number().over(commonest)).where(F.col("place") > spare).drop("place")
 
 
 def _with_sets(words: int):
@@ -109,7 +156,7 @@ def _with_sets(words: int):
         for batch in batches:
             for node, digest, text in zip(*(batch.column(c).to_pylist() for c in ("node", "digest", "text"))):
                 hashes = shingle_hashes(text, words)
-                if xxhash.xxh3_128_hexdigest(hashes.tobytes()) != digest:
+                if set_names(hashes)[0] != digest:
                     continue  # another text under the same id
                 bits = np.zeros(FILTER_WORDS * 64, np.uint8)
                 np.bitwise_xor.at(bits, (mixed(hashes) % np.uint64(len(bits))).astype(np.int64), 1)
@@ -163,19 +210,17 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     kind = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = write_table(
-        texts.mapInArrow(_sketched(words, percent), f"id {kind}, size long, digest string, keys array<long>"),
-        new_output_dir(spark, "sketches"),
+    described = write_table(
+        texts.mapInArrow(_described(words), f"id {kind}, size long, digest string, node long"),
+        new_output_dir(spark, "described"),
     )
-    sets = sketches.where("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+    distinct = described.where("digest is not null").groupBy("digest", "node").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("copies")
     )
-    distinct = write_table(sets.withColumn("node", F.monotonically_increasing_id()), new_output_dir(spark, "sets"))
+    distinct = write_table(distinct, new_output_dir(spark, "sets"))
 
-    # Blocks that several sets share.
     block = Window.partitionBy("key")
-    entries = distinct.select("node", F.explode("keys").alias("key")).withColumn("sharing", F.count("*").over(block))
-    entries = write_table(entries.where("sharing > 1"), new_output_dir(spark, "blocks"))
+    entries = write_table(_shared_blocks(texts, words, percent), new_output_dir(spark, "blocks"))
     common = write_table(entries.groupBy("node").agg(F.sum("sharing").alias("common")), new_output_dir(spark, "candidates"))
     wanted = common.join(distinct.select("node", "digest", "first_id"), "node")
     wanted = write_table(wanted.select("node", "digest", F.col("first_id").alias("id")), new_output_dir(spark, "wanted"))
@@ -207,7 +252,7 @@ def near_duplicate_groups(
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = named.select("digest", "copies", "root").join(smallest, "root").drop("root")
     groups = write_table(groups, new_output_dir(spark, "set-components"))
-    rows = join_groups(sketches.select("id", "size", "digest"), groups, "digest", "copies")
+    rows = join_groups(described.select("id", "size", "digest"), groups, "digest", "copies")
     return rows.select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from blockwatch.llm.groups import connected_components
-from blockwatch.llm.jaccard_join import block_keys, near_duplicate_groups
+from blockwatch.llm.jaccard_join import block_keys, key_spaces, near_duplicate_groups, spare_blocks
 
 
 def shingles(text, k):
@@ -69,8 +69,8 @@ def test_components_equal_all_pairs(spark, words, percent):
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_share_a_key(percent):
-    draw = np.random.default_rng(percent)
+def test_linked_sets_agree_in_more_than_the_spare_blocks(percent):
+    draw, spaces = np.random.default_rng(percent), key_spaces(percent)
     for _ in range(600):
         size = int(draw.integers(1, 900))
         a = draw.integers(0, 2**63, size).astype(np.uint64)
@@ -79,7 +79,8 @@ def test_linked_sets_share_a_key(percent):
         b = np.concatenate([a[min(gone, size - 1) :], draw.integers(0, 2**63, int(draw.integers(0, own - gone + 1))).astype(np.uint64)])
         shared = len(np.intersect1d(a, b))
         if 100 * shared >= percent * (len(a) + len(b) - shared) and shared < max(len(a), len(b)):
-            assert np.intersect1d(block_keys(a, percent), block_keys(b, percent)).size
+            agreed = np.intersect1d(block_keys(a, spaces), block_keys(b, spaces)) % np.uint64(1024)
+            assert any((agreed == k).sum() > spare_blocks(most) for k, (_, _, most) in enumerate(spaces) if most)
 
 
 def test_components_of_chains_stars_and_rings(spark):
