@@ -3,14 +3,19 @@ one operator to a whole table with production parameters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockwatch.llm.decontaminate import benchmark_passages
 from blockwatch.llm.exact_dedup import exact_duplicates
 from blockwatch.llm.jaccard_join import near_duplicate_groups
+from blockwatch.llm.labelled import held_out
+from blockwatch.llm.line_quality import learn_quality, quality_score
 from blockwatch.llm.mixing import mix_sources
+from blockwatch.llm.pseudonyms import with_pseudonyms
 from blockwatch.llm.sharding import jump_shard, shard_rows
 from blockwatch.llm.text import or_empty, word_count
+from blockwatch.llm.toxicity import learn_toxicity, toxicity_score
 from blockwatch.llm.warc import read_warc, write_warc
 from blockwatch.sources.tables import new_output_dir, read_table, write_table
 
@@ -60,3 +65,33 @@ def document_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFra
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by links of 90 % similar three-word shingles."""
     return near_duplicate_groups(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def _scored(docs: DataFrame, held: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled documents outside a held-out quarter."""
+    docs, held = read_table(spark, root, "documents"), held_out("doc_id", 4, 2)
+    machine = learn_toxicity(docs, read_table(spark, root, "labels").where(~held))
+    return _scored(docs, held, toxicity_score(F.col("text"), machine))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from labelled documents outside a held-out fifth."""
+    docs, held = read_table(spark, root, "documents"), held_out("doc_id", 5, 0)
+    field = learn_quality(docs, read_table(spark, root, "labels").where(~held))
+    return _scored(docs, held, quality_score(F.col("text"), field))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, and where."""
+    return benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def pseudonymous_documents(spark: SparkSession, root: str, secret: str = "change this key") -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return with_pseudonyms(docs, secret)
