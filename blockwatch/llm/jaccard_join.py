@@ -191,6 +191,32 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
 
+def _pairs_apart(compared: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link although one of them did not link with the centre of their block.
+
+    ``compared`` has each set ``a`` with its centre ``b``. Two sets differ exactly where only one of them differs
+    from the centre. If they link and one is apart from the centre, they therefore share
+    a difference from it. Let d be the most in which a set can differ from a linked one, and differences be
+    ordered by how few sets of the centre have them: the first one shared is among the
+    first d / 2 + 1 of the set nearer to the centre and the first d + 1 of the other.
+    """
+    marked = compared.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").fillna(False, ["linked"])
+    busy = marked.where("not linked").select("b").distinct()
+    both = _joined(marked.join(busy, "b"), sets, "hashes")
+    own = F.array_union(F.array_except("hashes_a", "hashes_b"), F.array_except("hashes_b", "hashes_a"))
+    most = F.floor(F.col("size_a") * (100 - percent) / percent)
+    each = both.select("a", "b", "linked", most.alias("most"), F.explode(own).alias("difference"))
+    having = F.count("*").over(Window.partitionBy("b", "difference"))
+    place = F.row_number().over(Window.partitionBy("b", "a").orderBy("having", "difference"))
+    each = each.withColumn("having", having).withColumn("place", place)
+    each = each.where((F.col("having") > 1) & (F.col("place") <= F.col("most") + 1))
+    each = write_table(each, new_output_dir(compared.sparkSession, "differences"))
+    near = each.where(F.col("place") <= F.floor(F.col("most") / 2) + 1)
+    near = near.select("b", "difference", F.col("a").alias("near"), F.col("linked").alias("near_linked"))
+    pairs = each.join(near, ["b", "difference"]).where("a <> near and not (linked and near_linked)")
+    return pairs.select(F.least("a", "near").alias("a"), F.greatest("a", "near").alias("b")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -203,9 +229,9 @@ def near_duplicate_groups(
     read. An empty table gives an empty result.
 
     Equal sets are joined first and go on as one. Where many sets share a block, each is
-    compared with the one that has most in common with the others; only those that do not link
-    with it are compared with the rest of the block. No link that could join two
-    components is left out, and no group is expanded into all its pairs.
+    compared with the one that has most in common with the others; those that do not link
+    with it are compared with others that differ from it in the same places. No link that could
+    join two components is left out, and no group is expanded into all its pairs.
     """
     spark = docs.sparkSession
     kind = dict(docs.dtypes)[id_col]
@@ -238,14 +264,7 @@ def near_duplicate_groups(
     first = centred.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = write_table(_linked(first, candidate_sets, percent), new_output_dir(spark, "links"))
 
-    # What does not link with the centre, with all others of the block.
-    is_linked = links.select(F.col("a").alias("node"), F.col("b").alias("centre"))
-    apart = centred.where("node <> centre").join(is_linked, ["node", "centre"], "left_anti")
-    others = centred.select("key", F.col("node").alias("other"), "centre").where("other <> centre").drop("centre")
-    second = apart.join(others, "key").where("node <> other").select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    )
-    more = _linked(second.distinct(), candidate_sets, percent)
+    more = _linked(_pairs_apart(first, links, candidate_sets, percent), candidate_sets, percent)
 
     roots = connected_components(links.union(more))
     named = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
