@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Text the exports use for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
-# A comma separates fields only when an even number of quotes follows it, that
-# is, when it is not inside a quoted field (RFC 4180, quotes escaped by doubling).
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma after it (RFC 4180, quotes escaped by doubling). Possessive repeats
+# never go back, so the time is linear in the line and its length has no limit.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def null_if_token(c: Column) -> Column:
@@ -21,8 +21,8 @@ def null_if_token(c: Column) -> Column:
 def unquote_field(field: Column) -> Column:
     """Strip the enclosing quotes of a quoted CSV field and undouble inner quotes."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, '^"(.*)"$', 1)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_csv_line(line: Column) -> Column:
@@ -30,5 +30,6 @@ def split_csv_line(line: Column) -> Column:
 
     A trailing carriage return (CRLF files) is not part of the last field.
     """
-    body = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(body, _FIELD_SEPARATOR, -1), unquote_field)
+    body = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    fields = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(_FIELD), F.lit(1))
+    return F.transform(fields, unquote_field)
