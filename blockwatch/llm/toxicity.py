@@ -8,6 +8,7 @@ the mention of a group, and less in a list of insults that a text discusses.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -50,7 +51,10 @@ class FactorizationMachine:
 
     def features(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``terms`` of each text's known terms, end to end, and their bounds."""
-        found = [np.searchsorted(self.terms, b[np.isin(b, self.terms)]) for b in map(text_buckets, texts)]
+        return self.positions(map(text_buckets, texts))
+
+    def positions(self, rows: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.flatnonzero(np.isin(self.terms, b, assume_unique=True)) for b in rows]
         return np.concatenate([np.empty(0, np.int64), *found]), np.cumsum([0, *map(len, found)])
 
     def margin(self, terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -76,20 +80,21 @@ def telling_terms(rows: list[np.ndarray], labels: np.ndarray, most_terms: int, l
 
 def fit_machine(
     texts: list[tuple[str, int]], factors: int = 4, most_terms: int = 4096, least_z: float = 5.0,
-    epochs: int = 40, rate: float = 0.05, decay: float = 1e-5, seed: int = 5,
+    steps: int = 400, rate: float = 0.05, decay: float = 1e-5, seed: int = 5,
 ) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss. Without texts, every score is 0.5."""
+    """Fit by ``steps`` steps of Adam, of 512 texts each, on the logistic loss. Without texts, every score is 0.5."""
     draw = np.random.default_rng(seed)
     labels = np.array([y for _, y in texts], float)
-    terms = telling_terms([text_buckets(t) for t, _ in texts], labels, most_terms, least_z)
+    rows_of_buckets = [text_buckets(t) for t, _ in texts]
+    terms = telling_terms(rows_of_buckets, labels, most_terms, least_z)
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3) if len(texts) else 0.5
     machine = FactorizationMachine(
         terms, float(np.log(share / (1 - share))), np.zeros(len(terms)), draw.normal(0, 0.01, (len(terms), factors))
     )
-    found, starts = machine.features([t for t, _ in texts])
+    found, starts = machine.positions(rows_of_buckets)
     values = [np.array([machine.bias]), machine.weights, machine.vectors]
     first, second, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(epochs if len(terms) else 0):
+    while len(terms) and step < steps:
         order = draw.permutation(len(texts))
         for at in range(0, len(order), 512):
             rows = order[at : at + 512]
@@ -99,7 +104,7 @@ def fit_machine(
             error = 1 / (1 + np.exp(-np.clip(machine.margin(own, bounds), -30, 30))) - labels[rows]
             each = np.repeat(error, sizes) / len(rows)
             slope = [np.array([error.mean()]), np.zeros_like(machine.weights), np.zeros_like(machine.vectors)]
-            np.add.at(slope[1], own, each)
+            slope[1] += np.bincount(own, each, len(terms))
             partners = np.repeat(sums(machine.vectors[own], bounds), sizes, axis=0) - machine.vectors[own]
             np.add.at(slope[2], own, each[:, None] * partners)
             step += 1

@@ -20,7 +20,7 @@ def made_up_texts(n, seed):
 
 
 def test_learns_a_pair_that_weights_alone_cannot():
-    machine = fit_machine(made_up_texts(3000, 1), epochs=60)
+    machine = fit_machine(made_up_texts(3000, 1), steps=600)
     texts = made_up_texts(1000, 2)
     found = machine.score([t for t, _ in texts]) >= 0.3
     assert np.mean(found == np.array([y for _, y in texts], bool)) > 0.97
