@@ -18,8 +18,8 @@ from blockwatch.functions.text import null_if_token
 from blockwatch.functions.time import EXPORT_TIME_FORMAT, parse_time
 
 
-def _number(text: Column) -> Column:
-    """Double from text; unreadable text and NaN become null."""
+def coordinate(text: Column) -> Column:
+    """Double from text; missing-value tokens, unreadable text and NaN become null."""
     x = text.try_cast("double")
     return F.when(~F.isnan(x), x)
 
@@ -51,8 +51,6 @@ def incident_columns(time_format: str | None = EXPORT_TIME_FORMAT) -> list[Colum
             "district",
             "ward",
             "fbi_code",
-            "latitude",
-            "longitude",
         )
     }
     offence = decode_offence(t["fbi_code"])
@@ -68,8 +66,8 @@ def incident_columns(time_format: str | None = EXPORT_TIME_FORMAT) -> list[Colum
         _integer(t["district"]).alias("district"),
         _integer(t["ward"]).alias("ward"),
         offence["category"].alias("category"),
-        _number(t["latitude"]).alias("latitude"),
-        _number(t["longitude"]).alias("longitude"),
+        coordinate(F.col("latitude")).alias("latitude"),
+        coordinate(F.col("longitude")).alias("longitude"),
         offence["violent"].alias("violent"),
     ]
 
@@ -78,6 +76,7 @@ def normalize_incidents(
     raw: DataFrame,
     *,
     keep: Sequence[str] = (),
+    columns: Sequence[str] = INCIDENT_COLUMNS,
     drop_unlocated: bool = True,
     time_format: str | None = EXPORT_TIME_FORMAT,
 ) -> DataFrame:
@@ -85,11 +84,13 @@ def normalize_incidents(
 
     Missing-value tokens become null before any cast.  Rows without a latitude
     are dropped (a missing longitude alone is kept).  ``keep`` names raw columns
-    to carry in front, such as ``record_id`` and ``updated_on``.
+    to carry in front, such as ``record_id`` and ``updated_on``. With fewer
+    ``columns``, only the raw fields behind those are needed; ``latitude`` must be one.
     ``drop_unlocated=False`` keeps unlocated rows, which a version snapshot
     needs so that an old located version cannot resurface.
     """
-    out = raw.select(*[F.col(k) for k in keep], *incident_columns(time_format))
+    wanted = [c for name, c in zip(INCIDENT_COLUMNS, incident_columns(time_format)) if name in columns]
+    out = raw.select(*[F.col(k) for k in keep], *wanted)
     if drop_unlocated:
         out = out.where(F.col("latitude").isNotNull())
     return out

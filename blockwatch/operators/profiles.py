@@ -65,12 +65,12 @@ def quarterly_change(selected: DataFrame) -> DataFrame:
         .groupBy(quarter_index(F.col("ts")).alias("qi"))
         .agg(n_rows())
     )
-    span = counts.agg(F.min("qi").alias("lo"), F.max("qi").alias("hi"))
-    quarters = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("qi"))
     order = Window.orderBy("qi")
+    upcoming = F.coalesce(F.lead("qi").over(order), F.col("qi") + 1)
     return (
-        quarters.join(counts, "qi", "left")
-        .withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))
+        counts.withColumn("upcoming", upcoming)
+        .select("n", F.posexplode(F.sequence(F.col("qi"), F.col("upcoming") - 1)).alias("gap", "qi"))
+        .withColumn("n", F.when(F.col("gap") == 0, F.col("n")).otherwise(0))
         .withColumn("prev_n", F.lag("n").over(order))
         .select(
             quarter_label_from_index(F.col("qi")).alias("year_quarter"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blockwatch.functions.offences import decode_offence, is_known_code
 from blockwatch.functions.text import null_if_token
+from blockwatch.operators.normalize import coordinate
 
 
 def decode_offence_codes(raw: DataFrame) -> DataFrame:
@@ -25,29 +26,26 @@ def decode_offence_codes(raw: DataFrame) -> DataFrame:
 def load_quality_counts(raw: DataFrame) -> DataFrame:
     """Per ``source_file``: ``rows, kept, dropped, no_longitude, no_time, uncoded, repeats``.
 
-    One shuffle: rows are first grouped by their full content (exact repeats
-    collapse map-side), then those groups are summed per file, so
-    ``repeats = rows - distinct rows`` costs no second pass.
+    Rows with equal ``record_id`` and ``updated_on`` are copies of each other. They are
+    first grouped by those and their file, carrying only the flags, then the
+    groups are summed per file, so ``repeats`` costs no second pass.
     """
-    lat = null_if_token(F.col("latitude"))
-    lon = null_if_token(F.col("longitude"))
-    date = null_if_token(F.col("date"))
-    code = null_if_token(F.col("fbi_code"))
-    kept = lat.try_cast("double").isNotNull() & ~F.isnan(lat.try_cast("double"))
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    flags = distinct_rows.select(
-        "source_file",
-        "copies",
-        kept.alias("kept"),
-        (kept & lon.isNull()).alias("no_longitude"),
-        (kept & date.isNull()).alias("no_time"),
-        (kept & ~is_known_code(code)).alias("uncoded"),
+    kept = coordinate(F.col("latitude")).isNotNull()
+    flags = {
+        "kept": kept,
+        "no_longitude": kept & coordinate(F.col("longitude")).isNull(),
+        "no_time": kept & null_if_token(F.col("date")).isNull(),
+        "uncoded": kept & ~is_known_code(null_if_token(F.col("fbi_code"))),
+    }
+    flagged = raw.select("source_file", "record_id", "updated_on", *[c.alias(name) for name, c in flags.items()])
+    records = flagged.groupBy("source_file", "record_id", "updated_on").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.max(name).alias(name) for name in flags]
     )
 
     def rows_where(flag: str):
         return F.sum(F.when(F.col(flag), F.col("copies")).otherwise(F.lit(0))).cast("bigint")
 
-    per_file = flags.groupBy("source_file").agg(
+    per_file = records.groupBy("source_file").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         rows_where("kept").alias("kept"),
         rows_where("no_longitude").alias("no_longitude"),

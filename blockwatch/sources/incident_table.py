@@ -6,9 +6,9 @@ origin 0, 0) and sorted by latitude inside each file.  An area query then
 prunes whole tile folders by their names and, inside the remaining files,
 skips row groups by their latitude and longitude statistics.
 
-The write is range-partitioned on (tile, latitude), so a hot tile (one block
-can hold a tenth of all incidents) is spread over several tasks and files
-instead of landing in one task.
+Before the write, rows are rebalanced by tile: adaptive execution splits a hot
+tile (one block can hold a tenth of all incidents) over several tasks and joins
+small tiles into one, by their measured sizes.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def write_incident_table(incidents: DataFrame, path: str) -> DataFrame:
     """Write the tiled incident table at ``path`` and return it read back."""
     tiled = with_tiles(incidents.select(*INCIDENT_COLUMNS))
     (
-        tiled.repartitionByRange("tile_x", "tile_y", "latitude")
+        tiled.hint("rebalance", *TILE_COLUMNS)
         .sortWithinPartitions("tile_x", "tile_y", "latitude")
         .write.mode("overwrite")
         .partitionBy(*TILE_COLUMNS)
