@@ -43,8 +43,10 @@ def standard_selection(spark: SparkSession, root: str, area: Area = STANDARD_ARE
 
 
 def merged_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Located current records after applying the change feed."""
-    return located(snapshot.merge_updates(export_rows(spark, root), update_rows(spark, root)))
+    """Time, place and offence of the located current records after applying the change feed."""
+    fields = ("record_id", "updated_on", "date", "fbi_code", "latitude", "longitude")
+    feeds = [rows.select(*fields) for rows in (export_rows(spark, root), update_rows(spark, root))]
+    return located(snapshot.merge_updates(*feeds, ("ts", "category", "latitude", "longitude", "violent")))
 
 
 # -- loading -----------------------------------------------------------------
@@ -64,11 +66,17 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
 def load_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded CSV files, header-bound and normalized, written as the incident table."""
     lines = read_table(spark, root, "export_line")
-    export_files.require_columns(lines)
+    export_files.require_columns(export_files.line_headers(lines))
     loaded = normalize_incidents(export_files.read_export_lines(lines)).select(*INCIDENT_COLUMNS)
     return write_table(loaded, new_output_dir(spark, "uploaded-incidents"))
 
 
+def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All CSV files under ``folder``, header-bound and normalized, written as the incident table."""
+    loaded = normalize_incidents(export_files.read_csv_files(spark, folder)).select(*INCIDENT_COLUMNS)
+    return write_table(loaded, new_output_dir(spark, "csv-incidents"))
+
+
 def export_header_check(spark: SparkSession, root: str) -> DataFrame:
     return export_files.header_check(read_table(spark, root, "export_line"))
 

@@ -4,16 +4,18 @@ Files differ in column order and in which columns they carry, so a single
 positional CSV read would swap values.  Each file is therefore handled as
 lines: line 1 is its header, and every data line takes the field under each
 header name.  The lines come either from a table of (file, line number, text)
-or from the files themselves, read whole so that line numbers are known.
+or from the files themselves, which several tasks can share.
 
 Fields are split with a built-in regular expression (RFC 4180 quoting with
-doubled quotes, no line breaks inside fields); no Python runs per row.
+doubled quotes, no line breaks inside fields).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def _field(values: Column, header: Column, name: str) -> Column:
     return F.nullif(F.get(values, (pos - 1).cast("int")), F.lit(""))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def line_headers(lines: DataFrame) -> DataFrame:
+    """``file_name, header`` from the first lines in a table of lines."""
     return lines.where(F.col("line_no") == 1).select("file_name", split_csv_line(F.col("line")).alias("header"))
 
 
@@ -53,20 +56,18 @@ def read_export_lines(lines: DataFrame) -> DataFrame:
     is small and otherwise shuffles both sides by file name, with skewed
     (very large) files split by adaptive execution.
     """
-    return bind_lines(lines, _headers(lines))
+    return bind_lines(lines, line_headers(lines))
 
 
 def header_check(lines: DataFrame) -> DataFrame:
     """``file_name, data_lines, missing_columns, extra_columns`` for every file.
 
-    Headers are matched exactly; both lists are sorted.  One aggregate per
-    file with a map-side partial step.
+    Headers are matched exactly; both lists are sorted.  Lines are only counted;
+    the text is read for line 1 alone.
     """
-    per_file = lines.groupBy("file_name").agg(
-        F.count_if(F.col("line_no") > 1).alias("data_lines"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
-    )
-    header = F.coalesce(split_csv_line(F.col("header_line")), F.array().cast("array<string>"))
+    counts = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    per_file = counts.join(line_headers(lines), "file_name", "left")
+    header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
     known = F.array(*[F.lit(h) for h in KNOWN_HEADERS])
     return per_file.select(
@@ -77,12 +78,11 @@ def header_check(lines: DataFrame) -> DataFrame:
     ).orderBy("file_name")
 
 
-def require_columns(lines: DataFrame) -> None:
-    """Fail when a required header is missing from every file.
+def require_columns(headers: DataFrame) -> None:
+    """Fail when a required column is missing from the ``header`` of every file.
 
     A one-row aggregate over the headers; only that row reaches the driver.
     """
-    headers = _headers(lines)
     present = headers.agg(
         *[F.max(F.array_contains("header", h).cast("int")).alias(f"h{i}") for i, h in enumerate(REQUIRED_HEADERS)]
     ).first()
@@ -91,40 +91,53 @@ def require_columns(lines: DataFrame) -> None:
         raise ValueError(f"required columns missing from every file: {', '.join(missing)}")
 
 
-def bind_file_rows(files: DataFrame) -> DataFrame:
-    """``file_name, line_no`` and the raw text fields from whole-file rows ``(value, file_name)``.
+def text_lines(files: DataFrame) -> DataFrame:
+    """``line, file_name, block_start`` of a text source; a large file is read in several blocks."""
+    return files.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each file; a task reads a file's first block in order."""
+    seen = set()
+    for batch in batches:
+        names = batch.column("file_name")
+        new = [name for name in pc.unique(names).to_pylist() if name not in seen]
+        seen.update(new)
+        yield batch.take(pa.array([pc.index(names, name).as_py() for name in new], pa.int64()))
+
 
-    Each file is one row, so its header (line 1) is bound to its data lines
-    inside that row: no join, which also makes this usable on a stream of
-    files.  A file is the unit of work, and many files spread over many tasks.
-    A trailing empty line (the file's final newline) is not a data line.
+def text_headers(lines: DataFrame) -> DataFrame:
+    """``file_name, header_line, header`` of every file in ``text_lines`` rows."""
+    first = lines.where("block_start = 0").select("file_name", "line")
+    headers = first.mapInArrow(_first_lines, "file_name string, line string")
+    return headers.select("file_name", F.col("line").alias("header_line"), split_csv_line(F.col("line")).alias("header"))
+
+
+def bind_text_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """``file_name`` and the raw text fields of every record in ``text_lines`` rows.
+
+    Fields go by the file's own header, its first line. Empty lines are no records, nor
+    are lines that repeat the header, as in files put together from several.
     """
-    lines = F.split(F.col("value"), "\n", -1)
-    exploded = files.select(
-        "file_name",
-        split_csv_line(F.element_at(lines, 1)).alias("header"),
-        F.posexplode(lines).alias("pos", "line"),
-    ).where((F.col("pos") > 0) & ~((F.col("line") == "") | (F.col("line") == "\r")))
-    values = split_csv_line(F.col("line"))
-    return exploded.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), values.alias("values"), "header"
-    ).select(
-        "file_name",
-        "line_no",
-        *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS],
+    records = lines.where(~F.col("line").isin("", "\r")).join(headers, "file_name").where("line <> header_line")
+    return records.select("file_name", split_csv_line(F.col("line")).alias("values"), "header").select(
+        "file_name", *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS]
     )
 
 
-def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``value, file_name`` with one row per file."""
-    if isinstance(paths, str):
-        paths = [paths]
-    paths = [str(p) for p in paths]
+def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Raw text fields of every record of the CSV files or folders, bound by header name.
+
+    A required column that no file has is an error.
+    """
+    paths = [paths] if isinstance(paths, str) else [str(p) for p in paths]
     if not paths:
         raise ValueError("no input files given")
-    return spark.read.text(paths, wholetext=True).select("value", F.col("_metadata.file_path").alias("file_name"))
-
-
-def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Raw text fields of every data line of the CSV files, bound by header name."""
-    return bind_file_rows(read_whole_files(spark, paths))
+    lines = text_lines(spark.read.option("lineSep", "\n").text(paths))
+    headers = text_headers(lines)
+    require_columns(headers)
+    return bind_text_lines(lines, headers)

@@ -16,9 +16,9 @@ from blockwatch.columns import INCIDENT_COLUMNS, INCIDENT_SCHEMA, RAW_EXPORT_SCH
 from blockwatch.operators.area import STANDARD_AREA, Area, select_area
 from blockwatch.operators.hotspots import with_grid_cell
 from blockwatch.operators.normalize import located, normalize_incidents
-from blockwatch.operators.requests import request_area_totals
+from blockwatch.operators.requests import in_touched_tiles, request_area_totals
 from blockwatch.operators.snapshot import SNAPSHOT_COLUMNS, latest_versions, snapshot_versions
-from blockwatch.sources.export_files import bind_file_rows
+from blockwatch.sources.export_files import bind_text_lines, text_headers, text_lines
 from blockwatch.streaming.sinks import latest_per_key, read_epochs, write_epoch
 
 SNAPSHOT_SCHEMA = f"record_id bigint, updated_on timestamp_ntz, {INCIDENT_SCHEMA}"
@@ -52,14 +52,9 @@ def request_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def csv_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """``value, file_name``: each CSV file landing in ``folder`` as one row."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
-        .select("value", F.col("_metadata.file_path").alias("file_name"))
-    )
+    """The lines of CSV files landing in ``folder``; a batch holds whole files."""
+    reader = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
+    return text_lines(reader.text(folder))
 
 
 # -- appends -----------------------------------------------------------------
@@ -80,14 +75,17 @@ def start_incremental_load(
 
 def start_file_load(files: DataFrame, table_dir: str, checkpoint_dir: str, trigger_once: bool = False) -> StreamingQuery:
     """Load each landing CSV file, bound by its own header, into the incident table."""
-    normalized = normalize_incidents(bind_file_rows(files)).select(*INCIDENT_COLUMNS)
-    writer = normalized.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint_dir, trigger_once).start(table_dir)
+
+    def load(batch: DataFrame) -> DataFrame:
+        return normalize_incidents(bind_text_lines(batch, text_headers(batch))).select(*INCIDENT_COLUMNS)
+
+    writer = files.writeStream.foreachBatch(write_epoch(table_dir, load))
+    return _start(writer, checkpoint_dir, trigger_once).start()
 
 
 def read_incident_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed rows of a streamed incident table."""
-    return spark.read.schema(INCIDENT_SCHEMA).parquet(table_dir)
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(table_dir).select(*INCIDENT_COLUMNS)
 
 
 # -- running counts ----------------------------------------------------------
@@ -182,10 +180,14 @@ def start_request_totals(
 
     A request logged twice is dropped by the stream's own deduplication state
     (keyed by ``request_id``, kept in the checkpoint), whether the copies
-    arrive in one batch or in two.  ``incidents`` is the static incident table.
+    arrive in one batch or in two.  ``incidents`` is the stored, tiled
+    incident table, of which a batch reads only the tiles around its areas.
     """
-    fresh = requests.dropDuplicates(["request_id"])
-    writer = fresh.writeStream.foreachBatch(write_epoch(out_dir, lambda batch: request_area_totals(batch, incidents)))
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return request_area_totals(batch, in_touched_tiles(batch, incidents))
+
+    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(write_epoch(out_dir, answer))
     return _start(writer, checkpoint_dir, trigger_once).start()
 
 
