@@ -82,9 +82,9 @@ def cell_index(coord: Column, origin, metres_per_degree: float, cell_m: float) -
     return F.floor((coord - _col(origin)) * F.lit(metres_per_degree) / F.lit(float(cell_m)))
 
 
-def cell_range(centre: Column, radius_m: Column, metres_per_degree: float, cell_m: float) -> tuple[Column, Column]:
+def cell_range(centre: Column, radius_m: Column, metres_per_degree: float, cell_m: float | Column) -> tuple[Column, Column]:
     """First and last grid index (origin 0) a radius around ``centre`` can touch."""
     mid = centre * F.lit(metres_per_degree)
-    lo = F.floor((mid - radius_m - F.lit(_CELL_PAD_METRES)) / F.lit(float(cell_m)))
-    hi = F.floor((mid + radius_m + F.lit(_CELL_PAD_METRES)) / F.lit(float(cell_m)))
+    lo = F.floor((mid - radius_m - F.lit(_CELL_PAD_METRES)) / _col(cell_m))
+    hi = F.floor((mid + radius_m + F.lit(_CELL_PAD_METRES)) / _col(cell_m))
     return lo, hi
