@@ -191,30 +191,44 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
 
-def _pairs_apart(compared: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may link although one of them did not link with the centre of their block.
-
-    ``compared`` has each set ``a`` with its centre ``b``. Two sets differ exactly where only one of them differs
-    from the centre. If they link and one is apart from the centre, they therefore share
-    a difference from it. Let d be the most in which a set can differ from a linked one, and differences be
-    ordered by how few sets of the centre have them: the first one shared is among the
-    first d / 2 + 1 of the set nearer to the centre and the first d + 1 of the other.
+def _pairs_apart(compared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may link although they did not through the centre of their block.
+
+    ``compared`` has each set ``a`` with its centre ``b``; ``roots`` has the components so far. Two
+    sets differ exactly where only one of them differs from the centre. If they link and one is apart from
+    the centre, they therefore share a difference from it. Let them have x and y differences from the centre and at most d
+    from each other: x has at most (x - y + d) / 2 that y lacks. With differences ordered by how few
+    sets of the centre have them, the first one shared comes right after these at the latest.
     """
-    marked = compared.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").fillna(False, ["linked"])
-    busy = marked.where("not linked").select("b").distinct()
-    both = _joined(marked.join(busy, "b"), sets, "hashes")
+    placed = compared
+    for side in ("a", "b"):
+        own_root = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+        placed = placed.join(own_root, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+    busy = placed.where("root_a <> root_b").select("b").distinct()
+    both = _joined(placed.join(busy, "b"), sets, "hashes")
     own = F.array_union(F.array_except("hashes_a", "hashes_b"), F.array_except("hashes_b", "hashes_a"))
-    most = F.floor(F.col("size_a") * (100 - percent) / percent)
-    each = both.select("a", "b", "linked", most.alias("most"), F.explode(own).alias("difference"))
+    each = both.select("a", "b", F.col("root_a").alias("root"), F.col("size_a").alias("size"), own.alias("own"))
+    each = each.select("a", "b", "root", "size", F.size("own").alias("apart"), F.explode("own").alias("difference"))
     having = F.count("*").over(Window.partitionBy("b", "difference"))
     place = F.row_number().over(Window.partitionBy("b", "a").orderBy("having", "difference"))
-    each = each.withColumn("having", having).withColumn("place", place)
-    each = each.where((F.col("having") > 1) & (F.col("place") <= F.col("most") + 1))
+    each = each.withColumn("having", having).withColumn("before", place - 1)
+    most = F.floor(F.col("size") * (100 - percent) / percent)
+    each = each.where((F.col("having") > 1) & (F.col("before") <= most)).drop("having")
     each = write_table(each, new_output_dir(compared.sparkSession, "differences"))
-    near = each.where(F.col("place") <= F.floor(F.col("most") / 2) + 1)
-    near = near.select("b", "difference", F.col("a").alias("near"), F.col("linked").alias("near_linked"))
-    pairs = each.join(near, ["b", "difference"]).where("a <> near and not (linked and near_linked)")
-    return pairs.select(F.least("a", "near").alias("a"), F.greatest("a", "near").alias("b")).distinct()
+
+    far, near = each.alias("far"), each.where(F.col("before") <= F.floor(most / 2)).alias("near")
+    between = F.floor((F.col("far.size") + F.col("near.size")) * (100 - percent) / (100 + percent))
+    farther = F.col("far.apart") - F.col("near.apart")
+    may_link = (
+        (F.col("far.b") == F.col("near.b"))
+        & (F.col("far.difference") == F.col("near.difference"))
+        & (F.col("far.root") != F.col("near.root"))
+        & (farther >= 0)
+        & (2 * F.col("far.before") <= between + farther)
+        & (2 * F.col("near.before") <= between - farther)
+    )
+    pairs = far.join(near, may_link)
+    return pairs.select(F.least("far.a", "near.a").alias("a"), F.greatest("far.a", "near.a").alias("b")).distinct()
 
 
 def near_duplicate_groups(
@@ -264,9 +278,10 @@ def near_duplicate_groups(
     first = centred.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = write_table(_linked(first, candidate_sets, percent), new_output_dir(spark, "links"))
 
-    more = _linked(_pairs_apart(first, links, candidate_sets, percent), candidate_sets, percent)
+    roots = connected_components(links)
+    more = _linked(_pairs_apart(first, roots, candidate_sets, percent), candidate_sets, percent)
 
-    roots = connected_components(links.union(more))
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     named = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = named.select("digest", "copies", "root").join(smallest, "root").drop("root")
