@@ -152,24 +152,34 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
             at = member[1]
 
 
+def _fields(head: bytes, charset: str) -> dict[str, str]:
+    """Header fields after the first line, by lower-cased name."""
+    pairs = (line.partition(":") for line in head.decode(charset).split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
+
 def parse_record(record: bytes, keep_payload: bool = True) -> dict:
-    """Fields of one record; digest and length of a response come from its payload itself."""
+    """Fields of one record; except for revisits, digest and length come from the payload itself.
+
+    The payload is what follows the HTTP header where the block is an HTTP message, and the whole block otherwise.
+    """
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:] if ": " in line)
-    block = block[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
-    sent = dict(line.lower().split(": ", 1) for line in http.decode("latin-1").split("\r\n")[1:] if ": " in line)
+    fields = _fields(head, "utf-8")
+    block = block[: int(fields["content-length"])]
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+    revisit = fields["warc-type"] == "revisit"
+    sent = _fields(http, "latin-1")
 
     def page(name: str) -> str | None:
-        return fields.get(name, "").removeprefix("<urn:page:").removesuffix(">") or None
+        return fields.get(name.lower(), "").removeprefix("<urn:page:").removesuffix(">") or None
 
     return {
         "record_id": page("WARC-Record-ID"),
-        "record_type": fields["WARC-Type"],
+        "record_type": fields["warc-type"],
         "refers_to": page("WARC-Refers-To"),
-        "target_uri": fields.get("WARC-Target-URI") or None,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else sha1_base32(payload),
+        "target_uri": fields.get("warc-target-uri") or None,
+        "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:") if revisit else sha1_base32(payload),
         "payload_bytes": int(sent.get("content-length", 0)) if revisit else len(payload),
         "payload": payload if keep_payload and not revisit else None,
     }

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from blockwatch.llm.warc import MAGIC, read_warc, records_in_range, warc_member, write_warc
+from blockwatch.llm.warc import MAGIC, parse_record, read_warc, records_in_range, warc_member, write_warc
 
 
 def sha1(text):
@@ -63,3 +63,12 @@ def test_a_record_that_breaks_off_is_an_error():
 def test_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert read_warc(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_records_without_an_http_header_keep_their_whole_block():
+    for kind, media in (("resource", "text/html"), ("conversion", "text/plain"), ("metadata", "application/warc-fields")):
+        for text in ("One paragraph.", "First part.\r\n\r\nSecond part."):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:1>\r\ncontent-type:{media}\r\nContent-Length: {len(text)}"
+            got = parse_record(f"{head}\r\n\r\n{text}\r\n\r\n".encode())
+            assert (got["record_type"], got["payload"], got["payload_bytes"]) == (kind, text.encode(), len(text))
+            assert got["payload_digest"] == sha1(text)
