@@ -15,8 +15,9 @@ from blockwatch.llm.text import or_empty
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,24}"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?<![\w(])(?:\+?\d{1,3}[ -])?\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+# A date or phone number after a card is not part of it.
+CARD = rf"(?<![\d-])\d(?:(?:[ -](?!{DATE}|{PHONE}))?\d){{12,18}}(?!\d)"
 SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{40}(?![0-9A-Za-z])"
 ANY = "|".join([EMAIL, DATE, ADDRESS, CARD, PHONE, SECRET])
 ROUNDS = 8
@@ -82,6 +83,23 @@ def in_format(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, put).text
 
 
+def checked_part(value: Column) -> Column:
+    """The part of a matched card number that passes its check; without one, and for other kinds, all of it.
+
+    What follows a number, such as a card's expiry date, can look like more of it. So shorter beginnings
+    that end at a separator are tried after the whole, and then a card in groups of four at the end.
+    """
+    pieces = F.regexp_extract_all(value, F.lit("[ -]?[^ -]+"), F.lit(0))
+    starts = F.transform(F.sequence(F.size(pieces), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(pieces, 1, n), ""))
+    last = F.regexp_extract(value, r"[ -]([2-6]\d{3}(?:[ -]\d{4}){3})$", 1)
+
+    def passes(part: Column) -> Column:
+        return part.rlike(f"^(?:{CARD})$") & (luhn_sum(F.regexp_replace(part, "[^0-9]", ""), 1) % 10 == 0)
+
+    numbered = value.rlike(f"^(?:{CARD})$")
+    return F.when(numbered, F.coalesce(F.get(F.filter(F.concat(starts, F.array(last)), passes), F.lit(0)), value)).otherwise(value)
+
+
 def pseudonym(value: Column, secret: str) -> Column:
     """``kind`` and ``pseudonym`` of one matched value; null if its check fails, so that it stays as it is."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -123,10 +141,17 @@ def with_pseudonyms(docs: DataFrame, secret: str, text_col: str = "text", found_
     values = F.regexp_extract_all(or_empty(F.col(text_col)), F.lit(ANY), F.lit(0))
     kept = [c for c in docs.columns if c != found_col]
     matched = docs.select(*[F.col(f"`{c}`") for c in kept], values.alias(found_col))
-    replaced = F.transform(found_col, lambda v: F.struct(v.alias("value"), pseudonym(v, secret).alias("new")))
+    replaced = F.transform(found_col, lambda v: F.struct(v.alias("value"), checked_part(v).alias("part")))
+    replaced = F.transform(replaced, lambda v: F.struct(v.value, v.part, pseudonym(v.part, secret).alias("new")))
     matched = matched.withColumn(found_col, F.when(F.size(found_col) > 0, replaced))
     between = F.split(F.col(text_col), ANY, -1)
-    new = F.transform(found_col, lambda v: F.coalesce(v.new.pseudonym, v.value))
+
+    def rewritten(v: Column) -> Column:
+        at = F.call_function("instr", v.value, v.part)
+        after = F.substring(v.value, at + F.length(v.part), F.length(v.value))
+        return F.coalesce(F.concat(F.substring(v.value, F.lit(1), at - 1), v.new.pseudonym, after), v.value)
+
+    new = F.transform(found_col, rewritten)
     rebuilt = F.array_join(F.transform(between, lambda t, i: F.concat(t, F.coalesce(F.get(new, i), F.lit("")))), "")
     text = F.when(F.col(found_col).isNull(), F.col(text_col)).otherwise(rebuilt)
     only = F.filter(F.transform(found_col, lambda v: v.new), lambda n: n.isNotNull())

@@ -48,3 +48,14 @@ def test_permutations(spark):
     high, low = CALENDAR
     days = spark.range(high * low).select(feistel(F.floor(F.col("id") / low), F.col("id") % low, F.lit(high), F.lit(low), "d", "k").alias("p"))
     assert days.select("p.high", "p.low").distinct().count() == high * low
+
+
+def test_a_card_is_found_next_to_other_numbers(spark):
+    # Card numbers made up for the test.
+    after = ["4111 1111 1111 1111 12/27", "4111111111111111 123", "4111-1111-1111-1111 1999-12-31", "12 4111 1111 1111 1111"]
+    rows = with_pseudonyms(spark.createDataFrame([(t,) for t in after], "text string"), "key").collect()
+    for text, row in zip(after, rows):
+        assert row.found[0].kind == "card" and "1111" not in row.text[:16], (text, row)
+        assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", text)
+    assert rows[0].text.endswith(" 12/27") and rows[1].text.endswith(" 123") and rows[3].text.startswith("12 ")
+    assert [f.kind for f in rows[2].found] == ["card", "date"]
