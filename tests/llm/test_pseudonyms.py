@@ -52,10 +52,39 @@ def test_permutations(spark):
 
 def test_a_card_is_found_next_to_other_numbers(spark):
     # Card numbers made up for the test.
-    after = ["4111 1111 1111 1111 12/27", "4111111111111111 123", "4111-1111-1111-1111 1999-12-31", "12 4111 1111 1111 1111"]
+    after = ["4111 1111 1111 1111 12/27", "4111111111111111 123", "4111-1111-1111-1111 12/31/1999", "12 4111 1111 1111 1111"]
     rows = with_pseudonyms(spark.createDataFrame([(t,) for t in after], "text string"), "key").collect()
     for text, row in zip(after, rows):
         assert row.found[0].kind == "card" and "1111" not in row.text[:16], (text, row)
         assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", text)
     assert rows[0].text.endswith(" 12/27") and rows[1].text.endswith(" 123") and rows[3].text.startswith("12 ")
     assert [f.kind for f in rows[2].found] == ["card", "date"]
+
+
+def test_common_notations(spark):
+    # Numbers and dates made up for the test.
+    kinds = {
+        "phone": ["555-123-4567", "555.123.4567", "+1 555 123 4567", "+49 30 12345678", "030 12345678", "01 23 45 67 89"],
+        "date": ["12/31/1999", "31/12/1999", "31.12.1999", "1999/12/31", "12/31/99", "December 31, 1999", "3 May 2001"],
+        "person": ["123-45-6789"],
+        "account": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
+    }
+    for kind, values in kinds.items():
+        rows = with_pseudonyms(spark.createDataFrame([(f"See {v}, please.",) for v in values], "text string"), "key").collect()
+        for value, row in zip(values, rows):
+            assert [f.kind for f in row.found] == [kind], (value, row)
+            new = row.found[0].pseudonym
+            assert new != value and row.text == f"See {new}, please."
+            if not re.search("[a-z]", value):
+                assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
+            if kind == "account":
+                plain = new.replace(" ", "")
+                assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_dates_in_either_order_never_share_a_pseudonym(spark):
+    first = datetime.date(2000, 1, 1)
+    days = [first + datetime.timedelta(i) for i in range(366)]
+    texts = {f"{d:%m/%d/%Y}" for d in days} | {f"{d:%d/%m/%Y}" for d in days}
+    rows = with_pseudonyms(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
+    assert len({r.text for r in rows}) == len(texts)
