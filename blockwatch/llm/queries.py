@@ -3,15 +3,22 @@ one operator to a whole table with production parameters."""
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from blockwatch.llm.centroids import centroid_clusters
 from blockwatch.llm.decontaminate import benchmark_passages
+from blockwatch.llm.divergence import source_divergence
 from blockwatch.llm.exact_dedup import exact_duplicates
 from blockwatch.llm.jaccard_join import near_duplicate_groups
 from blockwatch.llm.labelled import held_out
 from blockwatch.llm.line_quality import learn_quality, quality_score
 from blockwatch.llm.mixing import mix_sources
+from blockwatch.llm.pieces import piece_ids, piece_text
 from blockwatch.llm.pseudonyms import with_pseudonyms
 from blockwatch.llm.sharding import jump_shard, shard_rows
 from blockwatch.llm.text import or_empty, word_count
@@ -95,3 +102,37 @@ def pseudonymous_documents(spark: SparkSession, root: str, secret: str = "change
     """All documents with personal data replaced by pseudonyms of the same format."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return with_pseudonyms(docs, secret)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids for every usable embedding, with a digest of the centroid."""
+    found = centroid_clusters(read_table(spark, root, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+@F.arrow_udf(BinaryType())
+def _little_endian(ids: pa.Array) -> pa.Array:
+    values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+
+
+def piece_digests(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Token counts of all documents, with digests of the tokens and of the text they decode to.
+
+    ``model_path`` is a SentencePiece model file on the driver; by default the 32k one in ``TOKENIZER_DIR``.
+    """
+    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = read_table(spark, root, "documents").select("doc_id", piece_ids(F.col("text"), model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        F.sha2(piece_text(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(read_table(spark, root, "documents"))
