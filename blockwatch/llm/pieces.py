@@ -243,7 +243,8 @@ def piece_ids(text: Column, model: bytes) -> Column:
         ends = np.cumsum(np.concatenate([[0], *[n for _, n in found]]))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
-    return encode(text)
+    # Declared so that Spark keeps the result instead of encoding again for each use of it.
+    return encode.asNondeterministic()(text)
 
 
 def piece_text(ids: Column, model: bytes) -> Column:
