@@ -24,8 +24,8 @@ from blockwatch.sources.tables import new_output_dir, write_table
 TERM_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)
 )
-# Different terms that a task counts before it hands them on.
-MOST_COUNTED = 300_000
+# Different terms of all groups that a task counts before it hands them on.
+MOST_COUNTED = 200_000
 
 COUNTS = "lang string, source string, term string, n long, docs long"
 BLOCKS = "lang string, length long, columns array<struct<source: string, starts: array<long>, counts: array<long>>>"
@@ -36,6 +36,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per group and term, occurrences and documents; a group's null term says that the group occurs."""
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
     groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    counted_terms = 0
 
     def counted() -> pa.RecordBatch:
         rows = [(*group, None, 0, 0) for group in groups]
@@ -48,10 +49,13 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
             n, docs = groups.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
             terms = text.as_py().encode().translate(TERM_BYTES).split()
+            counted_terms -= len(n)
             n.update(terms)
             docs.update(set(terms))
-            if len(n) > MOST_COUNTED or len(groups) > 1000 and sum(len(n) for n, _ in groups.values()) > MOST_COUNTED:
+            counted_terms += len(n)
+            if counted_terms > MOST_COUNTED:
                 yield counted()
+                counted_terms = 0
     if groups:
         yield counted()
 
