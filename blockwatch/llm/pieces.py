@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 WORD = re.compile(" *[^ ]+| +")
 # Characters encoded together, but for single longer texts.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 # Longer words are merged pair by pair: their rounds could be as many as they have symbols.
 LONG_WORD = 256
 NO_PAIR = np.int64(1 << 40)
