@@ -22,3 +22,11 @@ def test_stages_take_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = write_table(stage(spark, docs, folder), new_output_dir(spark, "stage"))
         assert docs.count() == 0
+
+
+def test_no_labels_keep_every_document(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = new_output_dir(spark, "unlabelled")
+    docs = write_table(spark.read.parquet(f"{tables}/documents.parquet"), f"{folder}/documents.parquet")
+    write_table(spark.read.parquet(f"{tables}/labels.parquet").where("false"), f"{folder}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, folder).count() == docs.count()
