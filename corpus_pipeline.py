@@ -29,8 +29,13 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity score below 0.3; those without text stay."""
+    """Documents with a toxicity score below 0.3; null and empty texts score like any text without known terms.
+
+    Unless ``labels`` has both toxic and other documents, nothing can be learnt and all documents stay.
+    """
     machine = learn_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    if not machine.informed:
+        return docs
     return docs.where(toxicity_score(F.col("text"), machine) < TOXIC)
 
 
