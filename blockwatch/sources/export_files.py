@@ -7,20 +7,19 @@ header name.  The lines come either from a table of (file, line number, text)
 or from the files themselves, which several tasks can share.
 
 Fields are split with a built-in regular expression (RFC 4180 quoting with
-doubled quotes, no line breaks inside fields).
+doubled quotes). Fields of real files may hold line breaks; a row of a line table is one record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatch.columns import CSV_HEADERS, RAW_FIELDS, REQUIRED_FIELDS
 from blockwatch.functions.text import split_csv_line
+from blockwatch.sources.csv_records import csv_records
 
 REQUIRED_HEADERS = tuple(CSV_HEADERS[f] for f in REQUIRED_FIELDS)
 KNOWN_HEADERS = (*REQUIRED_HEADERS, CSV_HEADERS["block"])
@@ -100,30 +99,20 @@ def text_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row of each file; a task reads a file's first block in order."""
-    seen = set()
-    for batch in batches:
-        names = batch.column("file_name")
-        new = [name for name in pc.unique(names).to_pylist() if name not in seen]
-        seen.update(new)
-        yield batch.take(pa.array([pc.index(names, name).as_py() for name in new], pa.int64()))
-
-
 def text_headers(lines: DataFrame) -> DataFrame:
-    """``file_name, header_line, header`` of every file in ``text_lines`` rows."""
-    first = lines.where("block_start = 0").select("file_name", "line")
-    headers = first.mapInArrow(_first_lines, "file_name string, line string")
-    return headers.select("file_name", F.col("line").alias("header_line"), split_csv_line(F.col("line")).alias("header"))
+    """``file_name, header_line, header`` of every file in ``text_lines`` rows: its first line."""
+    placed = lines.where("block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    first = placed.groupBy("file_name").agg(F.min_by("line", "place").alias("header_line"))
+    return first.withColumn("header", split_csv_line(F.col("header_line")))
 
 
 def bind_text_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """``file_name`` and the raw text fields of every record in ``text_lines`` rows.
 
-    Fields go by the file's own header, its first line. Empty lines are no records, nor
+    Fields go by the file's own header, its first line, and keep their line breaks. Empty lines are no records, nor
     are lines that repeat the header, as in files put together from several.
     """
-    records = lines.where(~F.col("line").isin("", "\r")).join(headers, "file_name").where("line <> header_line")
+    records = csv_records(lines).where(~F.col("line").isin("", "\r")).join(headers, "file_name").where("line <> header_line")
     return records.select("file_name", split_csv_line(F.col("line")).alias("values"), "header").select(
         "file_name", *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS]
     )
