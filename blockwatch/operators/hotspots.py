@@ -8,7 +8,9 @@ per-task partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwatch.functions.spatial import (
@@ -60,6 +62,39 @@ def top_hotspot_cells(
     )
 
 
+def density_surface(
+    incidents: DataFrame, origin: Area = STANDARD_AREA, cell_m: float = 250.0, bandwidth_m: float = 500.0
+) -> DataFrame:
+    """``cell_x, cell_y, violent, density``: smoothed incidents per square kilometre at the centre of each grid cell.
+
+    Every incident spreads over the cells whose centre is nearer than ``bandwidth_m``, with the weight
+    ``(1 - (d / bandwidth_m) ** 2) ** 2``, scaled so that it adds up to one incident. Cells that no incident reaches have no row.
+
+    The weights are summed per cell of origin first, one column per neighbour, so the incidents are shuffled
+    as one row per cell and task.
+    """
+    reach = math.ceil(bandwidth_m / cell_m - 0.5)
+    steps = [(i, j) for i in range(-reach, reach + 1) for j in range(-reach, reach + 1)]
+    x = (F.col("longitude") - origin.longitude) * METRES_PER_DEGREE_LONGITUDE
+    y = (F.col("latitude") - origin.latitude) * METRES_PER_DEGREE_LATITUDE
+    placed = with_grid_cell(incidents, origin, cell_m).select("cell_x", "cell_y", "violent", x.alias("x"), y.alias("y"))
+    scale = 3 / (math.pi * (bandwidth_m / 1000) ** 2)
+
+    def weight(i: int, j: int) -> Column:
+        dx = (F.col("cell_x") + (i + 0.5)) * cell_m - F.col("x")
+        dy = (F.col("cell_y") + (j + 0.5)) * cell_m - F.col("y")
+        squared = (dx * dx + dy * dy) / bandwidth_m**2
+        return F.when(squared < 1, (1 - squared) * (1 - squared) * scale)
+
+    sums = placed.groupBy("cell_x", "cell_y", "violent").agg(*[F.sum(weight(i, j)).alias(f"w{n}") for n, (i, j) in enumerate(steps)])
+    spread = F.array(*[
+        F.struct((F.col("cell_x") + i).alias("cell_x"), (F.col("cell_y") + j).alias("cell_y"), F.col(f"w{n}").alias("w"))
+        for n, (i, j) in enumerate(steps)
+    ])
+    reached = sums.select("violent", F.explode(spread).alias("to")).where("to.w is not null")
+    return reached.groupBy("to.cell_x", "to.cell_y", "violent").agg(F.sum("to.w").alias("density"))
+
+
 def distance_ring_counts(
     incidents: DataFrame, centre: Area = STANDARD_AREA, ring_m: float = 100.0, max_m: float = 2000.0
 ) -> DataFrame:

@@ -47,6 +47,20 @@ def top_counts(selected: DataFrame, key: str = "category", k: int = 5) -> DataFr
     )
 
 
+def police_beat_summary(incidents: DataFrame) -> DataFrame:
+    """``district, beat, n, n_violent, n_arrest, n_domestic, top_category`` of every beat, for a beat map.
+
+    A null district or beat is a value of its own; a null flag counts as not true. Ties of ``top_category`` go to the
+    alphabetically first. Incidents are first counted per beat and category, so a hot beat is no hot key.
+    """
+    flags = {"n_violent": F.col("violent") == "violent", "n_arrest": F.col("arrest"), "n_domestic": F.col("domestic")}
+    per_category = incidents.groupBy("district", "beat", "category").agg(n_rows(), *[F.count_if(f).alias(c) for c, f in flags.items()])
+    commonest = F.min(F.struct((-F.col("n")).alias("n"), "category"))["category"]
+    return per_category.groupBy("district", "beat").agg(
+        *[F.sum(c).alias(c) for c in ("n", *flags)], commonest.alias("top_category")
+    )
+
+
 def counts_by_category_and_class(incidents: DataFrame) -> DataFrame:
     """``category, violent, n`` over all incidents (each category has one class)."""
     return count_by(incidents, "category", "violent").orderBy("category")

@@ -306,7 +306,42 @@ SELECT g.request_id, g.axis, g.violent, CAST(g.grid_index AS INTEGER) AS grid_in
 FROM g JOIN v ON g.request_id = v.request_id AND g.axis = v.axis AND g.violent = v.violent
 GROUP BY g.request_id, g.axis, g.violent, g.grid_index, g.position, g.total, g.h"""
 
+POLICE_BEAT_SUMMARY_SQL = f"""WITH {_INC}, c AS (SELECT district, beat, category, count(*) AS n FROM incidents GROUP BY ALL)
+SELECT district, beat, count(*) AS n, count(*) FILTER (WHERE violent = 'violent') AS n_violent,
+       count(*) FILTER (WHERE arrest) AS n_arrest, count(*) FILTER (WHERE domestic) AS n_domestic,
+       (SELECT category FROM c WHERE c.district IS NOT DISTINCT FROM i.district AND c.beat IS NOT DISTINCT FROM i.beat
+        ORDER BY c.n DESC, category LIMIT 1) AS top_category
+FROM incidents i GROUP BY district, beat"""
+REQUEST_CITY_COMPARISON_SQL = f"""WITH {_PAIRS},
+c AS (SELECT request_id, category, count(*) AS n FROM inside GROUP BY 1, 2),
+city AS (SELECT category, count(*) / (SELECT count(*) FROM incidents) AS city_share FROM incidents GROUP BY 1)
+SELECT request_id, category, n, n / sum(n) OVER (PARTITION BY request_id) AS share, city_share,
+       n / sum(n) OVER (PARTITION BY request_id) / city_share AS ratio
+FROM c JOIN city USING (category)"""
+CITYWIDE_DENSITY_SURFACE_SQL = f"""WITH {_INC},
+p AS (SELECT violent, (longitude - {_LON}) * 82730 AS x, (latitude - {_LAT}) * 111375 AS y FROM incidents WHERE longitude IS NOT NULL),
+near AS (SELECT violent, floor(x / 250)::BIGINT + i AS cell_x, floor(y / 250)::BIGINT + j AS cell_y, x, y
+         FROM p, range(-3, 4) a(i), range(-3, 4) b(j)),
+d AS (SELECT cell_x, cell_y, violent, sqrt(((cell_x + 0.5) * 250 - x) ** 2 + ((cell_y + 0.5) * 250 - y) ** 2) AS d FROM near)
+SELECT cell_x, cell_y, violent, sum(3 / (pi() * 0.25) * (1 - (d / 500) ** 2) ** 2) AS density FROM d WHERE d < 500 GROUP BY ALL"""
+
+
+def _in_area(side: str) -> str:
+    dx, dy = f"abs({side}.longitude - c_lon) * 82730", f"abs({side}.latitude - c_lat) * 111375"
+    return f"coalesce((CASE WHEN metric = 'l1' THEN {dx} + {dy} ELSE sqrt(({dx}) * ({dx}) + ({dy}) * ({dy})) END) < radius, false)"
+
+
+_DIFFERS = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in ("ts", "category", "latitude", "longitude"))
+STALE_AREA_REPORTS_SQL = f"""WITH {_REQ}, b AS ({CURRENT_INCIDENT_SNAPSHOT_SQL}), a AS ({MERGE_INCIDENT_UPDATES_SQL}),
+j AS (SELECT request_id, {_in_area('b')} AS was, {_in_area('a')} AS now, {_DIFFERS} AS differs
+      FROM (b FULL JOIN a USING (record_id)) CROSS JOIN req),
+c AS (SELECT request_id, count(*) FILTER (WHERE was) AS n_before, count(*) FILTER (WHERE now) AS n_after,
+             count(*) FILTER (WHERE now AND NOT was) AS entered, count(*) FILTER (WHERE was AND NOT now) AS gone,
+             count(*) FILTER (WHERE was AND now AND differs) AS changed FROM j GROUP BY 1)
+SELECT * FROM c WHERE entered + gone + changed > 0"""
+
 NORMALIZE_INCIDENT_EXPORT_SQL = f"SELECT {_COLS} FROM ({NORMALIZED_INCIDENTS_SQL})"
+LOAD_CSV_EXTRACTS_SQL = f"SELECT source_file, {_COLS} FROM ({_normalized('incident_export', 'source_file, ')})"
 
 # Job name -> the SQL stating its result.
 EXPECTED_SQL = {
@@ -353,4 +388,8 @@ EXPECTED_SQL = {
     "request_hourly_profiles": REQUEST_HOURLY_PROFILES_SQL,
     "request_marginal_density": REQUEST_MARGINAL_DENSITY_SQL,
     "request_area_reports": REQUEST_AREA_REPORTS_SQL,
+    "police_beat_summary": POLICE_BEAT_SUMMARY_SQL,
+    "request_city_comparison": REQUEST_CITY_COMPARISON_SQL,
+    "citywide_density_surface": CITYWIDE_DENSITY_SURFACE_SQL,
+    "stale_area_reports": STALE_AREA_REPORTS_SQL,
 }

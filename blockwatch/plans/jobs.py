@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwatch.columns import INCIDENT_COLUMNS
-from blockwatch.operators import approx, density, hotspots, profiles, quality, requests, snapshot, summary
+from blockwatch.operators import approx, density, hotspots, profiles, quality, requests, snapshot, stale_reports, summary
 from blockwatch.operators.area import STANDARD_AREA, Area, select_area, with_distances
 from blockwatch.operators.normalize import located, normalize_incidents
 from blockwatch.operators.report import area_report as _area_report
@@ -77,6 +77,12 @@ def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(loaded, new_output_dir(spark, "csv-incidents"))
 
 
+def load_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV extracts under ``folder``, each a file or a folder of files, written as the incident table with ``source_file``."""
+    raw = export_files.read_csv_files(spark, folder).withColumn("source_file", export_files.extract_name(folder))
+    return write_table(normalize_incidents(raw, keep=("source_file",)), new_output_dir(spark, "extract-incidents"))
+
+
 def export_header_check(spark: SparkSession, root: str) -> DataFrame:
     return export_files.header_check(read_table(spark, root, "export_line"))
 
@@ -213,6 +219,14 @@ def hotspot_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     return hotspots.hotspot_grid_counts(incidents(spark, root))
 
 
+def citywide_density_surface(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.density_surface(incidents(spark, root))
+
+
+def police_beat_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summary.police_beat_summary(incidents(spark, root))
+
+
 def top_hotspot_cells(spark: SparkSession, root: str) -> DataFrame:
     return hotspots.top_hotspot_cells(incidents(spark, root), k=20)
 
@@ -262,6 +276,20 @@ def request_top_categories(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_top_categories(_requests(spark, root), incidents(spark, root))
 
 
+def request_city_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return requests.request_city_comparison(_requests(spark, root), incidents(spark, root))
+
+
+def stale_area_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the snapshots before and after the change feed, and find the reports that differ."""
+    fields = ("record_id", "updated_on", "date", "fbi_code", "latitude", "longitude")
+    export, updates = (rows.select(*fields) for rows in (export_rows(spark, root), update_rows(spark, root)))
+    base = new_output_dir(spark, "report-snapshots")
+    before = write_table(located(snapshot.snapshot_versions(export, stale_reports.SHOWN)), f"{base}/before")
+    after = write_table(located(snapshot.merge_updates(export, updates, stale_reports.SHOWN)), f"{base}/after")
+    return stale_reports.stale_area_reports(_requests(spark, root), before, after, updates)
+
+
 def request_quarterly_profiles(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_quarterly_profiles(_requests(spark, root), incidents(spark, root))
 

@@ -118,6 +118,17 @@ def bind_text_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def extract_name(folder: str) -> Column:
+    """The extract that a file below ``folder`` belongs to: itself, or the first folder on the way to it.
+
+    A folder named like a partition, ``column=value``, stands for its value.
+    """
+    path = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    below = F.substring_index(path, f"/{name}/", -1)
+    return F.regexp_replace(F.substring_index(below, "/", 1), "^[^=]*=", "")
+
+
 def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw text fields of every record of the CSV files or folders, bound by header name.
 
