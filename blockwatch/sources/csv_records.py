@@ -126,21 +126,17 @@ def csv_records(lines: DataFrame) -> DataFrame:
     """
     inside = blocks_inside_fields(lines)
     parts = lines.select("file_name", "block_start", "line").mapInArrow(lambda batches: _record_parts(batches, inside), _PARTS)
-    whole = parts.where("part is null").select("file_name", "line")
     if not inside:
-        return whole.union(parts.where("part is not null").select("file_name", "line"))
+        return parts.select("file_name", "line")
+    whole = parts.where("part is null").select("file_name", "line")
     # Along a file, parts come as start, middle..., end; a block's end part precedes its start part.
     crossing = parts.where("part is not null").withColumn("place", F.struct("block_start", F.col("part") == "start"))
     last = F.array_sort(F.collect_list(F.struct("place", "part", "line")))
     joined = crossing.groupBy("file_name").agg(last.alias("parts"))
-    begun = F.struct(F.array().cast("array<string>").alias("records"), F.lit(False).alias("open"))
 
-    def join(seen, part):
-        records, text = seen["records"], part["line"]
-        size = F.size(records)
-        added = F.when(part["part"] == "start", F.concat(records, F.array(text))).otherwise(
-            F.concat(F.slice(records, 1, F.greatest(size - 1, F.lit(0))), F.array(F.concat_ws("\n", F.get(records, size - 1), text)))
-        )
-        return F.struct(added.alias("records"), F.lit(True).alias("open"))
+    def join(records, part):
+        last = F.size(records) - 1
+        continued = F.concat(F.slice(records, 1, F.greatest(last, F.lit(0))), F.array(F.concat_ws("\n", F.get(records, last), part["line"])))
+        return F.when(part["part"] == "start", F.concat(records, F.array(part["line"]))).otherwise(continued)
 
-    return whole.union(joined.select("file_name", F.explode(F.aggregate("parts", begun, join)["records"])))
+    return whole.union(joined.select("file_name", F.explode(F.aggregate("parts", F.array().cast("array<string>"), join))))

@@ -38,10 +38,9 @@ def line_headers(lines: DataFrame) -> DataFrame:
 
 def bind_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Raw text columns for every data line, bound by its file's header."""
-    data = lines.where(F.col("line_no") > 1)
-    values = split_csv_line(F.col("line"))
-    joined = data.join(headers, "file_name").select("file_name", "line_no", values.alias("values"), "header")
-    return joined.select(
+    # Split before the join: a later filter on a field would otherwise split the line again inside the join.
+    data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", split_csv_line(F.col("line")).alias("values"))
+    return data.join(headers, "file_name").select(
         "file_name",
         "line_no",
         *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS],
@@ -112,8 +111,8 @@ def bind_text_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Fields go by the file's own header, its first line, and keep their line breaks. Empty lines are no records, nor
     are lines that repeat the header, as in files put together from several.
     """
-    records = csv_records(lines).where(~F.col("line").isin("", "\r")).join(headers, "file_name").where("line <> header_line")
-    return records.select("file_name", split_csv_line(F.col("line")).alias("values"), "header").select(
+    records = csv_records(lines).where(~F.col("line").isin("", "\r")).select("file_name", "line", split_csv_line(F.col("line")).alias("values"))
+    return records.join(headers, "file_name").where("line <> header_line").select(
         "file_name", *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS]
     )
 
