@@ -1,0 +1,64 @@
+"""Distinct case numbers of any area and period, from stored summaries.
+
+A case can have several incidents, so counts per cell or quarter do not add up. Sketches of the case numbers do: the
+union of two sketches is the sketch of both together. One is stored per small grid cell and quarter. An area unites
+those of the cells inside it and adds the cases of single incidents only where its border crosses a cell.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from blockwatch.functions.spatial import distance
+from blockwatch.functions.time import year_quarter
+from blockwatch.operators.cell_counts import CELL, FINEST_M, WIDTH, classified_cells, used_levels, with_cells
+from blockwatch.operators.requests import AREA_KEYS, distinct_areas, prepare_requests
+
+# HyperLogLog sketches with 2 ** 14 registers: a standard error of 0.8 %, and next to none below about 2,000 cases.
+REGISTERS_LOG2 = 14
+
+
+def case_key(caseid: Column) -> Column:
+    """The case number as sketches take it; they would pass over an empty text."""
+    return F.concat(F.lit("="), caseid)
+
+
+def _united(sketch: str = "cases") -> Column:
+    return F.hll_union_agg(sketch).alias("cases")
+
+
+def case_sketches(incidents: DataFrame) -> DataFrame:
+    """``cell_x, cell_y, quarter, cases``: a sketch of the case numbers per finest grid cell and quarter."""
+    placed = with_cells(incidents.where("ts is not null"), [0], FINEST_M)
+    sketch = F.hll_sketch_agg(case_key(F.col("caseid")), REGISTERS_LOG2).alias("cases")
+    return placed.groupBy("cell_x", "cell_y", year_quarter(F.col("ts")).alias("quarter")).agg(sketch)
+
+
+def distinct_cases(requests: DataFrame, sketches: DataFrame, incidents: DataFrame) -> DataFrame:
+    """``request_id, period, cases``: about how many different cases each requested area has per quarter, year and in all.
+
+    ``sketches`` are the stored ``case_sketches`` of ``incidents``. Periods without incidents have no row; incidents
+    without a case number count as none, those without a time are left out.
+    """
+    prepared = prepare_requests(requests).select("request_id", *AREA_KEYS)
+    areas = distinct_areas(prepared)
+    levels = used_levels(areas, FINEST_M, WIDTH)
+    cells = classified_cells(areas)
+
+    factor = F.pow(F.lit(2.0), "level")
+    larger = sketches.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumns(
+        {c: F.floor(F.col(c) / factor) for c in ("cell_x", "cell_y")}
+    )
+    inner = larger.join(cells.where("whole"), list(CELL)).groupBy(*AREA_KEYS, "quarter").agg(_united())
+
+    timed = incidents.where("ts is not null").select("latitude", "longitude", "caseid", year_quarter(F.col("ts")).alias("quarter"))
+    inside = distance(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"), F.col("metric")) < F.col("radius")
+    crossed = with_cells(timed, levels, FINEST_M).join(cells.where("not whole"), list(CELL)).where(inside)
+    border = crossed.groupBy(*AREA_KEYS, "quarter").agg(F.hll_sketch_agg(case_key(F.col("caseid")), REGISTERS_LOG2).alias("cases"))
+
+    quarters = inner.unionByName(border).groupBy(*AREA_KEYS, "quarter").agg(_united())
+    periods = F.explode(F.array(F.col("quarter"), F.substring_index("quarter", "Q", 1), F.lit("all"))).alias("period")
+    answers = quarters.select(*AREA_KEYS, "cases", periods).groupBy(*AREA_KEYS, "period").agg(_united())
+    estimate = F.hll_sketch_estimate("cases").cast("double").alias("cases")
+    return prepared.join(answers.select(*AREA_KEYS, "period", estimate), list(AREA_KEYS)).select("request_id", "period", "cases")

@@ -306,6 +306,12 @@ SELECT g.request_id, g.axis, g.violent, CAST(g.grid_index AS INTEGER) AS grid_in
 FROM g JOIN v ON g.request_id = v.request_id AND g.axis = v.axis AND g.violent = v.violent
 GROUP BY g.request_id, g.axis, g.violent, g.grid_index, g.position, g.total, g.h"""
 
+# Exact numbers behind the estimates of the distinct-case job.
+REQUEST_DISTINCT_CASES_EXACT_SQL = f"""WITH {_PAIRS}
+SELECT request_id, period, count(DISTINCT caseid) AS cases
+FROM (SELECT request_id, caseid, unnest([{_YQ}, CAST(year(ts) AS VARCHAR), 'all']) AS period FROM inside WHERE ts IS NOT NULL)
+GROUP BY 1, 2"""
+
 POLICE_BEAT_SUMMARY_SQL = f"""WITH {_INC}, c AS (SELECT district, beat, category, count(*) AS n FROM incidents GROUP BY ALL)
 SELECT district, beat, count(*) AS n, count(*) FILTER (WHERE violent = 'violent') AS n_violent,
        count(*) FILTER (WHERE arrest) AS n_arrest, count(*) FILTER (WHERE domestic) AS n_domestic,
@@ -339,6 +345,8 @@ c AS (SELECT request_id, count(*) FILTER (WHERE was) AS n_before, count(*) FILTE
              count(*) FILTER (WHERE now AND NOT was) AS entered, count(*) FILTER (WHERE was AND NOT now) AS gone,
              count(*) FILTER (WHERE was AND now AND differs) AS changed FROM j GROUP BY 1)
 SELECT * FROM c WHERE entered + gone + changed > 0"""
+REFRESH_AREA_REPORTS_SQL = f"""SELECT *, request_id IN (SELECT request_id FROM ({STALE_AREA_REPORTS_SQL})) AS refreshed
+FROM ({REQUEST_AREA_REPORTS_SQL.replace(NORMALIZED_INCIDENTS_SQL, MERGE_INCIDENT_UPDATES_SQL)})"""
 
 NORMALIZE_INCIDENT_EXPORT_SQL = f"SELECT {_COLS} FROM ({NORMALIZED_INCIDENTS_SQL})"
 LOAD_CSV_EXTRACTS_SQL = f"SELECT source_file, {_COLS} FROM ({_normalized('incident_export', 'source_file, ')})"
@@ -392,4 +400,5 @@ EXPECTED_SQL = {
     "request_city_comparison": REQUEST_CITY_COMPARISON_SQL,
     "citywide_density_surface": CITYWIDE_DENSITY_SURFACE_SQL,
     "stale_area_reports": STALE_AREA_REPORTS_SQL,
+    "refresh_area_reports": REFRESH_AREA_REPORTS_SQL,
 }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwatch.columns import INCIDENT_COLUMNS
-from blockwatch.operators import approx, density, hotspots, profiles, quality, requests, snapshot, stale_reports, summary
+from blockwatch.operators import approx, case_sketches, density, hotspots, profiles, quality, requests, snapshot, stale_reports, summary
 from blockwatch.operators.area import STANDARD_AREA, Area, select_area, with_distances
 from blockwatch.operators.normalize import located, normalize_incidents
 from blockwatch.operators.report import area_report as _area_report
@@ -58,6 +58,11 @@ def normalize_incident_export(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*INCIDENT_COLUMNS)
 
 
+def incident_grid_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The incident table stored by spatial tile, with its tile columns, so that area jobs read only what is near."""
+    return write_incident_table(incidents(spark, root), new_output_dir(spark, "tiled-incidents"))
+
+
 def read_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw text of every uploaded CSV line, bound by each file's header."""
     return export_files.read_export_lines(read_table(spark, root, "export_line"))
@@ -280,14 +285,37 @@ def request_city_comparison(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_city_comparison(_requests(spark, root), incidents(spark, root))
 
 
-def stale_area_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Store the snapshots before and after the change feed, and find the reports that differ."""
-    fields = ("record_id", "updated_on", "date", "fbi_code", "latitude", "longitude")
+def request_distinct_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Store the incidents and their case sketches, and answer all requests from them."""
+    base = new_output_dir(spark, "case-summaries")
+    stored = write_incident_table(incidents(spark, root), f"{base}/incidents")
+    sketches = write_table(case_sketches.case_sketches(stored), f"{base}/sketches")
+    return case_sketches.distinct_cases(_requests(spark, root), sketches, stored)
+
+
+def _snapshots_around_updates(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored snapshots before and after the change feed, with the fields that reports need."""
+    fields, shown = ("record_id", "updated_on", "date", "fbi_code", "latitude", "longitude"), (*stale_reports.SHOWN, "violent")
     export, updates = (rows.select(*fields) for rows in (export_rows(spark, root), update_rows(spark, root)))
     base = new_output_dir(spark, "report-snapshots")
-    before = write_table(located(snapshot.snapshot_versions(export, stale_reports.SHOWN)), f"{base}/before")
-    after = write_table(located(snapshot.merge_updates(export, updates, stale_reports.SHOWN)), f"{base}/after")
-    return stale_reports.stale_area_reports(_requests(spark, root), before, after, updates)
+    before = write_table(located(snapshot.snapshot_versions(export, shown)), f"{base}/before")
+    return before, write_table(located(snapshot.merge_updates(export, updates, shown)), f"{base}/after")
+
+
+def stale_area_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the snapshots before and after the change feed, and find the reports that differ."""
+    before, after = _snapshots_around_updates(spark, root)
+    return stale_reports.stale_area_reports(_requests(spark, root), before, after, update_rows(spark, root))
+
+
+def refresh_area_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the reports of all requests, apply the change feed, and produce again only the reports that it touches."""
+    requests_, base = _requests(spark, root), new_output_dir(spark, "refreshed-reports")
+    before, after = _snapshots_around_updates(spark, root)
+    stored = write_table(requests.request_area_reports(requests_, before), f"{base}/stored")
+    stale = stale_reports.stale_area_reports(requests_, before, after, update_rows(spark, root))
+    stale = write_table(stale, f"{base}/stale")
+    return write_table(stale_reports.refresh_area_reports(requests_, stored, stale, after), f"{base}/refreshed")
 
 
 def request_quarterly_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The normalized incidents are written as Parquet partitioned by a coarse
 spatial tile (``tile_x``, ``tile_y``: 5 km squares on the flat-earth grid with
-origin 0, 0) and sorted by latitude inside each file.  An area query then
+origin 0, 0) and, inside each file, in the order of a Z-curve through the tile.
+Rows near each other in both directions then share a row group.  An area query
 prunes whole tile folders by their names and, inside the remaining files,
 skips row groups by their latitude and longitude statistics.
 
@@ -22,6 +23,8 @@ from blockwatch.functions.spatial import METRES_PER_DEGREE_LATITUDE, METRES_PER_
 # Side of a storage tile in metres.
 TILE_M = 5000.0
 TILE_COLUMNS = ("tile_x", "tile_y")
+# The Z-curve halves a tile this often in each direction, down to cells of about 20 m.
+CURVE_BITS = 8
 
 
 def with_tiles(incidents: DataFrame) -> DataFrame:
@@ -34,13 +37,29 @@ def with_tiles(incidents: DataFrame) -> DataFrame:
     )
 
 
-def write_incident_table(incidents: DataFrame, path: str) -> DataFrame:
-    """Write the tiled incident table at ``path`` and return it read back."""
+def curve_position(lat: Column, lon: Column) -> Column:
+    """Place on the Z-curve through the point's tile: the bits of its two cell numbers in turn; null without coordinates."""
+    cell_m = TILE_M / 2**CURVE_BITS
+    x = F.pmod(cell_index(lon, 0.0, METRES_PER_DEGREE_LONGITUDE, cell_m), F.lit(2**CURVE_BITS))
+    y = F.pmod(cell_index(lat, 0.0, METRES_PER_DEGREE_LATITUDE, cell_m), F.lit(2**CURVE_BITS))
+    place = F.lit(0)
+    for bit in range(CURVE_BITS):
+        pair = x.bitwiseAND(1 << bit) + 2 * y.bitwiseAND(1 << bit)
+        place = place + F.shiftleft(pair, bit)
+    return place
+
+
+def write_incident_table(incidents: DataFrame, path: str, row_group_bytes: int = 32 << 20) -> DataFrame:
+    """Write the tiled incident table at ``path`` and return it read back.
+
+    Smaller row groups skip more rows around a small area, but take more requests to read a large one.
+    """
     tiled = with_tiles(incidents.select(*INCIDENT_COLUMNS))
     (
         tiled.hint("rebalance", *TILE_COLUMNS)
-        .sortWithinPartitions("tile_x", "tile_y", "latitude")
+        .sortWithinPartitions("tile_x", "tile_y", curve_position(F.col("latitude"), F.col("longitude")))
         .write.mode("overwrite")
+        .option("parquet.block.size", row_group_bytes)
         .partitionBy(*TILE_COLUMNS)
         .parquet(path)
     )
