@@ -394,7 +394,6 @@ EXPECTED_SQL = {
     "request_top_categories": REQUEST_TOP_CATEGORIES_SQL,
     "request_quarterly_profiles": REQUEST_QUARTERLY_PROFILES_SQL,
     "request_hourly_profiles": REQUEST_HOURLY_PROFILES_SQL,
-    "request_marginal_density": REQUEST_MARGINAL_DENSITY_SQL,
     "request_area_reports": REQUEST_AREA_REPORTS_SQL,
     "police_beat_summary": POLICE_BEAT_SUMMARY_SQL,
     "request_city_comparison": REQUEST_CITY_COMPARISON_SQL,

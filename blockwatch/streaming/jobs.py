@@ -8,7 +8,7 @@ current result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from blockwatch.operators.normalize import located, normalize_incidents
 from blockwatch.operators.requests import request_area_totals
 from blockwatch.operators.snapshot import SNAPSHOT_COLUMNS, latest_versions, snapshot_versions
 from blockwatch.sources.export_files import bind_text_lines, text_headers, text_lines
-from blockwatch.streaming.sinks import latest_per_key, read_epochs, write_epoch
+from blockwatch.streaming.sinks import EPOCH, latest_per_key, read_epochs, write_epoch
 
 SNAPSHOT_SCHEMA = f"record_id bigint, updated_on timestamp_ntz, {INCIDENT_SCHEMA}"
 
@@ -134,37 +134,45 @@ def read_area_quarter_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(spark, out_dir, QUARTER_SCHEMA, QUARTER_KEYS)
 
 
-DAILY_SCHEMA = "day date, n bigint"
+DAILY_SCHEMA = "day date, n bigint, late bigint, closes timestamp_ntz"
 
 
 def start_watermarked_daily_counts(
-    raw: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = "30 days", trigger_once: bool = False
+    raw: DataFrame, out_dir: str, checkpoint_dir: str, lateness_days: int = 30, trigger_once: bool = False
 ) -> StreamingQuery:
-    """Incidents per occurrence day, each day written once the watermark closes it.
+    """Incidents per occurrence day; a day closes ``lateness_days`` behind the latest occurrence of earlier batches.
 
-    The watermark trails the latest occurrence seen by ``lateness``; rows
-    for a day already closed are dropped as too late.  Event time is the
-    wall-clock time encoded in UTC, so days are wall-clock days whatever the
-    session time zone.
+    Incidents of a closed day are late: they no longer change its count and are counted apart. Each batch
+    writes only the days that it has, and how far it moves the closing time. One incident dated far ahead closes all
+    days before it.
     """
-    incidents = normalize_incidents(raw).where(F.col("ts").isNotNull())
-    ts = F.col("ts")
-    event = F.make_timestamp_ltz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), F.lit("UTC")
-    )
-    daily = (
-        incidents.withColumn("event_time", event)
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"), F.to_date(ts).alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("day", "n")
-    )
-    writer = daily.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint_dir, trigger_once).start(out_dir)
+
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        closed = None
+        if epoch_id > 0:
+            earlier = read_epochs(batch.sparkSession, out_dir, DAILY_SCHEMA).where(F.col(EPOCH) < epoch_id)
+            closed = earlier.agg(F.to_date(F.max("closes"))).first()[0]
+        day = F.to_date("ts")
+        late = F.coalesce(day < F.lit(closed).cast("date"), F.lit(False))
+        timed = normalize_incidents(batch).where(F.col("ts").isNotNull())
+        counts = timed.groupBy(day.alias("day")).agg(
+            F.count_if(~late).alias("n"),
+            F.count_if(late).alias("late"),
+            (F.max("ts") - F.make_interval(days=F.lit(lateness_days))).alias("closes"),
+        )
+        write_epoch(out_dir)(counts, epoch_id)
+
+    return _start(raw.writeStream.foreachBatch(count), checkpoint_dir, trigger_once).start()
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(DAILY_SCHEMA).parquet(out_dir)
+    """``day, n, late, closed``: every day seen so far, its incidents in time and too late, and whether it is closed."""
+    days = read_epochs(spark, out_dir, DAILY_SCHEMA).groupBy("day").agg(
+        F.sum("n").alias("n"), F.sum("late").alias("late"), F.max("closes").alias("closes")
+    )
+    # One row per day, so the table is small.
+    closed = F.col("day") < F.to_date(F.max("closes").over(Window.partitionBy(F.lit(0))))
+    return days.select("day", "n", "late", closed.alias("closed"))
 
 
 # -- requests ----------------------------------------------------------------
