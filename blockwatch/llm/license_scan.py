@@ -6,27 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwatch.llm.groups import broadcast_if_small, join_groups
+from blockwatch.llm.license_texts import license_texts
 from blockwatch.llm.text import or_empty
 from blockwatch.sources.tables import new_output_dir, write_table
 
-# The customary notice of common licences, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms are permitted under the BSD 3-Clause License",
-    "CC-BY-4.0": "Licensed under the Creative Commons Attribution License, CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
-}
-# A line without any of these is not a notice.
-CUE = r"(?i)licen[cs]|copyright|redistribut|permission is"
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+# A passage without any of these does not speak of a licence.
+CUE = r'(?i)licen[cs]|copyright|redistribut|permission is|"as is"'
+LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][a-z0-9.-]+)?$"
+# Line breaks around lines without letters or digits, such as empty comment lines.
+PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "license_id string, text string")
+    return spark.createDataFrame(license_texts(), "license_id string, text string")
 
 
 def terms(text: Column) -> Column:
@@ -34,6 +26,12 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
+def license_passages(text: Column) -> Column:
+    """What a text says of licences: single lines, whole paragraphs, and all these paragraphs together."""
+    lines, paragraphs = (F.filter(F.split(text, end), lambda part: part.rlike(CUE)) for end in ("\n", PARAGRAPH_END))
+    return F.array_distinct(F.concat(lines, paragraphs, F.array(F.array_join(paragraphs, "\n"))))
+
+
 def notice_similarity(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """``passage, license_id, similarity``: the template nearest to each distinct passage that shares a term.
 
@@ -41,15 +39,16 @@ def notice_similarity(passages: DataFrame, templates: DataFrame) -> DataFrame:
     them, counted over the whole table. Equal similarities go to the first ``license_id``.
     """
     spark = passages.sparkSession
-    both = passages.select("passage", F.lit(None).cast("string").alias("license_id"), F.col("passage").alias("text")).union(
-        templates.select(F.lit(None).cast("string"), "license_id", "text")
+    template = F.concat("license_id", F.lit("\n"), "text").alias("template")
+    both = passages.select("passage", F.lit(None).cast("string").alias("template"), F.col("passage").alias("text")).union(
+        templates.select(F.lit(None).cast("string"), template, "text")
     )
-    counts = both.select("passage", "license_id", F.explode(terms(F.col("text"))).alias("term"))
-    counts = write_table(counts.groupBy("passage", "license_id", "term").count(), new_output_dir(spark, "notice-terms"))
+    counts = both.select("passage", "template", F.explode(terms(F.col("text"))).alias("term"))
+    counts = write_table(counts.groupBy("passage", "template", "term").count(), new_output_dir(spark, "notice-terms"))
     rarity = counts.groupBy("term").agg(F.count("*").alias("having"))
     n = both.count()
     weighed = counts.join(rarity, "term").withColumn("weight", F.col("count") * F.log(F.lit(1.0) + n / F.col("having")))
-    weighed = write_table(weighed.select("passage", "license_id", "term", "weight"), new_output_dir(spark, "notice-weights"))
+    weighed = write_table(weighed.select("passage", "template", "term", "weight"), new_output_dir(spark, "notice-weights"))
 
     def unit(key: str) -> DataFrame:
         own = weighed.where(F.col(key).isNotNull())
@@ -57,9 +56,10 @@ def notice_similarity(passages: DataFrame, templates: DataFrame) -> DataFrame:
             key, "term", (F.col("weight") / F.col("length")).alias("unit")
         )
 
-    known = write_table(unit("license_id").withColumnRenamed("unit", "template_unit"), new_output_dir(spark, "templates"))
+    known = write_table(unit("template").withColumnRenamed("unit", "template_unit"), new_output_dir(spark, "templates"))
     products = unit("passage").join(broadcast_if_small(known), "term")
-    cosines = products.groupBy("passage", "license_id").agg(F.sum(F.col("unit") * F.col("template_unit")).alias("similarity"))
+    cosines = products.groupBy("passage", "template").agg(F.sum(F.col("unit") * F.col("template_unit")).alias("similarity"))
+    cosines = cosines.select("passage", F.substring_index("template", "\n", 1).alias("license_id"), "similarity")
     first = Window.partitionBy("passage").orderBy(F.desc(F.round("similarity", 9)), "license_id")
     return cosines.withColumn("place", F.row_number().over(first)).where("place = 1").drop("place")
 
@@ -69,8 +69,8 @@ def scan_licenses(
 ) -> DataFrame:
     """``path_col, license_id, similarity, found_in``: the licence that holds for every file.
 
-    Lines that speak of a licence are compared with the ``templates`` (``license_id, text``); the nearest
-    at ``similarity`` or more is the file's own licence. A file without one gets the
+    Lines and paragraphs that speak of a licence, alone and together, are compared with the ``templates`` (``license_id,
+    text``, several for a licence); the nearest at ``similarity`` or more is the file's own licence. A file without one gets the
     licence of the nearest folder above it (its own first) that has a licence file with one; ``found_in`` is
     the file or that folder. Without either, all three are null. Of several licences at
     the same distance the most similar counts, then the first by name.
@@ -80,19 +80,19 @@ def scan_licenses(
     """
     spark = files.sparkSession
     named = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    lines = named.where(F.col("text").rlike(CUE)).select("path", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.where(F.col("line").rlike(CUE)).select("path", F.array_join(terms(F.col("line")), " ").alias("passage"))
+    lines = named.where(F.col("text").rlike(CUE)).select("path", F.explode(license_passages(F.col("text"))).alias("line"))
+    lines = lines.select("path", F.array_join(terms(F.col("line")), " ").alias("passage")).distinct()
     lines = write_table(lines, new_output_dir(spark, "notice-lines"))
     passages = lines.groupBy("passage").agg(F.count("*").alias("lines")).withColumn("digest", F.sha1("passage"))
     nearest = notice_similarity(passages, templates).where(F.col("similarity") >= similarity)
     nearest = write_table(passages.join(nearest, "passage").drop("passage"), new_output_dir(spark, "notices"))
     own = join_groups(lines.select("path", F.sha1("passage").alias("digest")), nearest, "digest", "lines")
-    best = F.max_by(F.struct("license_id", "similarity"), F.struct(F.round("similarity", 9), -F.ascii("license_id"))).alias("own")
+    best = F.min_by(F.struct("license_id", "similarity"), F.struct(-F.round("similarity", 9), "license_id")).alias("own")
     own = write_table(own.where("license_id is not null").groupBy("path").agg(best), new_output_dir(spark, "own-licenses"))
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     in_folder = own.where(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE)).select(folder.alias("above"), "own")
-    in_folder = in_folder.groupBy("above").agg(F.max_by("own", F.struct("own.similarity", "own.license_id")).alias("given"))
+    in_folder = in_folder.groupBy("above").agg(F.min_by("own", F.struct(-F.round("own.similarity", 9), "own.license_id")).alias("given"))
     folders = named.where("path is not null").groupBy(folder.alias("folder")).agg(F.count("*").alias("files"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockwatch.llm.groups import broadcast_if_small
 from blockwatch.llm.text import GAP, WORD, or_empty, packed, unpacked, word_count
+from blockwatch.sources.tables import new_output_dir, write_table
+
+# A power of two.
+MOST_SHARDS = 1 << 16
 
 
 def apportion(parties: DataFrame, group: list[str], key: str, votes: str, seats: str) -> DataFrame:
@@ -74,15 +79,16 @@ def mix_sources(
     weights: tuple[float, ...] = (5, 2, 1),
     share: float = 1.5,
     max_repeat: int = 2,
-    block_words: int = 64,
-    shards: int = 256,
+    block_words: int = 16,
+    shard_words: int = 1 << 16,
     seed: int = 17,
 ) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``taken``, the words the mix takes of each.
 
     The mix is made of blocks of ``block_words`` words. Sources get whole blocks by their
-    targets, then each source's ``shards`` get whole blocks by the words they hold, both by
-    ``apportion``. A shard keeps its documents in an order drawn by ``seed`` and takes
+    targets, then each source's shards get whole blocks by the words they hold, both by
+    ``apportion``. A source has a shard for about every ``shard_words`` words, at most ``MOST_SHARDS``,
+    so a block more or less hardly matters to any. A shard keeps its documents in an order drawn by ``seed`` and takes
     its blocks from the start of it, going round again when the quota exceeds the shard; no
     document is taken more than ``max_repeat`` times. One document per shard may be taken
     in part. The same table and seed give the same mix.
@@ -94,21 +100,27 @@ def mix_sources(
     id_hash = F.xxhash64(F.lit(seed), F.col(id_col))
     source_key = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("none"))
     size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
-    place = [source_key.alias("source_key"), F.pmod(id_hash, F.lit(shards)).alias("shard"), size.alias("words")]
-    cells = docs.select(F.col(source_col).alias("source"), *place).groupBy("source_key", "shard").agg(
-        F.first("source").alias("source"), F.sum("words").alias("shard_size")
-    )
-    sources = cells.groupBy("source_key").agg(
-        F.first("source").alias("source"), F.sum("shard_size").alias("source_size")
+    spark = docs.sparkSession
+    place = [source_key.alias("source_key"), F.pmod(id_hash, F.lit(MOST_SHARDS)).alias("cell"), size.alias("words")]
+    cells = docs.select(F.col(source_col).alias("source"), *place).groupBy("source_key", "cell").agg(
+        F.first("source").alias("source"), F.sum("words").alias("words")
     )
+    cells = write_table(cells, new_output_dir(spark, "mix-cells"))
+    sources = cells.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
     targets = source_targets(sources, weights, share, max_repeat)
     whole = Window.partitionBy(F.lit(0))
     targets = targets.withColumn("all_blocks", F.round(F.sum("target").over(whole) / block_words).cast("long"))
     by_source = apportion(targets.withColumn("mix", F.lit(0)), ["mix"], "source_key", "target", "all_blocks")
-    by_source = by_source.select("source_key", "source_size", "target", F.col("quota").alias("source_blocks"))
-    quotas = apportion(
-        cells.drop("source").join(by_source, "source_key"), ["source_key"], "shard", "shard_size", "source_blocks"
+    # A power of two, so that whole cells make up a shard.
+    doublings = F.greatest(F.lit(0), F.least(F.round(F.log2(F.col("source_size") / shard_words)), F.log2(F.lit(MOST_SHARDS))))
+    by_source = by_source.select(
+        "source_key", "source_size", "target", F.col("quota").alias("source_blocks"), F.pow(F.lit(2), doublings).cast("long").alias("shards")
     )
+    by_source = write_table(by_source, new_output_dir(spark, "mix-sources"))
+    shard = (F.col("cell") % F.col("shards")).alias("shard")
+    sizes = cells.drop("source").join(by_source, "source_key")
+    sizes = sizes.groupBy("source_key", "source_size", "target", "source_blocks", shard).agg(F.sum("words").alias("shard_size"))
+    quotas = apportion(sizes, ["source_key"], "shard", "shard_size", "source_blocks")
     quotas = quotas.withColumn(
         "to_take", F.least(F.col("quota") * block_words, F.col("shard_size") * max_repeat)
     ).drop("source_blocks", "quota")
@@ -121,6 +133,7 @@ def mix_sources(
         F.col(id_col).alias("id"),
         F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("tie"),
     )
+    rows = rows.join(broadcast_if_small(by_source.select("source_key", "shards")), "source_key").withColumn("shard", shard)
     rows = rows.withColumn("before", F.sum("words").over(drawn.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"))
     placed = rows.join(quotas, ["source_key", "shard"])
     rounds = F.coalesce(F.floor(F.col("to_take") / F.nullif(F.col("shard_size"), F.lit(0))), F.lit(0))

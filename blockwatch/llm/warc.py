@@ -20,6 +20,7 @@ from blockwatch.sources.tables import new_output_dir, write_table
 MAGIC = b"\x1f\x8b\x08"  # gzip, deflate
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 BLOCK = 1 << 20
+STORED_BLOCK = 65_535  # the longest piece that deflate stores as it is
 RECORD_COLUMNS = (
     "record_id string, record_type string, refers_to string, target_uri string, "
     "payload_digest string, payload_bytes long, payload binary"
@@ -107,49 +108,81 @@ def write_warc(
 
 
 def _read_member(file, at: int) -> tuple[bytes, int] | None:
-    """The record of the gzip member at ``at`` and where it ends; None if there is no WARC record."""
+    """The content of the gzip member at ``at`` and where it ends; None if no whole member is there."""
     inflate, parts, position = zlib.decompressobj(31), [], at
     file.seek(at)
     while not inflate.eof:
         data = file.read(BLOCK if parts else 1 << 14)
         try:
             if not data:
-                raise zlib.error("the file ends inside a member")
+                return None
             parts.append(inflate.decompress(data))
-        except zlib.error as error:
-            if b"".join(parts).startswith(b"WARC/"):
-                raise ValueError(f"damaged WARC record at byte {at}: {error}") from error
+        except zlib.error:
             return None
         position += len(data)
-        start = parts[0] if len(parts[0]) >= 5 else b"".join(parts)
-        if len(start) >= 5 and not start.startswith(b"WARC/"):
-            return None
-    record = b"".join(parts)
-    return (record, position - len(inflate.unused_data)) if record else None
+    return b"".join(parts), position - len(inflate.unused_data)
 
 
-def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
-    """The records whose gzip member starts in bytes ``start`` to ``end`` of an open file.
+def first_member(file, start: int) -> int | None:
+    """Where the first record's member at or after byte ``start`` begins; None if there is none.
 
-    The range is searched for gzip's magic bytes. They can also occur inside compressed
-    data, so a place counts only if it decodes to a WARC header. A record that
-    starts in the range is read to its end beyond it.
+    Gzip's magic bytes also occur inside members: by chance, or because a payload is an archive itself, whose members
+    stand there unchanged. Compressed data keeps at most ``STORED_BLOCK`` bytes in one piece, though. So a place counts if whole
+    members with WARC headers follow one another from there for longer than that, or up to the end of the file.
     """
     at = start
-    while at < end:
+    while at > 0:
         file.seek(at)
-        found = file.read(min(BLOCK, end - at) + len(MAGIC) - 1)
+        found = file.read(BLOCK)
         hit = found.find(MAGIC)
         if hit < 0:
-            at += max(len(found) - len(MAGIC) + 1, 1)
+            if len(found) < len(MAGIC):
+                return None
+            at += len(found) - len(MAGIC) + 1
             continue
-        at += hit
+        at = end = at + hit
+        while end - at <= STORED_BLOCK:
+            member = _read_member(file, end)
+            if member is None or not (member[0].startswith(b"WARC/") or not member[0]):
+                break
+            end = member[1]
+        file.seek(end)
+        if end - at > STORED_BLOCK or (end > at and not file.read(1)):
+            return at
+        at = max(end, at + 1)
+    return 0
+
+
+def _records(content: bytes, at: int) -> Iterator[bytes]:
+    """The records in the content of the member at ``at``: one as a rule, or several one after another."""
+    start = 0
+    while content.startswith(b"WARC/", start):
+        head, gap, _ = content[start : start + BLOCK].partition(b"\r\n\r\n")
+        end = start + len(head) + len(gap) + int(_fields(head, "utf-8")["content-length"])
+        if end > len(content):
+            raise ValueError(f"damaged WARC record at byte {at}: its block is too short")
+        while content.startswith(b"\r\n", end):
+            end += 2
+        yield content[start:end]
+        start = end
+
+
+def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
+    """The records whose gzip member starts in bytes ``start`` to ``end`` of an open file.
+
+    Members are read one after another from the first one in the range to the first one behind it, so
+    a record that starts in the range is read to its end, and damage anywhere is an error.
+    """
+    at, stop = first_member(file, start), first_member(file, end)
+    while at is not None and (stop is None or at < stop):
         member = _read_member(file, at)
         if member is None:
-            at += 1
-        else:
-            yield member[0]
-            at = member[1]
+            file.seek(at)
+            if file.read(1):
+                raise ValueError(f"damaged WARC record at byte {at}")
+            return
+        yield from _records(member[0], at)
+        at = member[1]
 
 
 def _fields(head: bytes, charset: str) -> dict[str, str]:

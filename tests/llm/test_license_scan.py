@@ -1,4 +1,7 @@
+import pytest
+
 from blockwatch.llm.license_scan import notices, scan_licenses
+from blockwatch.llm.license_texts import TEXTS
 
 FILES = [
     ("a/LICENSE", "Released under the MIT License."),
@@ -35,3 +38,32 @@ def test_row_count_and_empty_table(spark):
     files = spark.createDataFrame(FILES * 2, "path string, text string")
     assert scan_licenses(files, notices(spark)).count() == 2 * len(FILES)
     assert scan_licenses(files.where("false"), notices(spark)).count() == 0
+
+
+def commented(text, mark):
+    return "\n".join(f"{mark} {line}".rstrip() for line in text.splitlines())
+
+
+def test_headers_full_texts_and_identifier_lines(spark):
+    code = "\n\nimport os\n\n\ndef run():\n    return os.getcwd()\n"
+    files, want = [], {}
+    for name, texts in TEXTS.items():
+        owner = f"Copyright (c) 2019 The {name[::-1]} Authors. All rights reserved.\n\n"
+        for kind, text in (("header.py", commented(owner + texts[0], "#") + code), ("LICENSE-OWN", owner + texts[0]),
+                           ("tag.c", f"/* SPDX-License-Identifier: {name} */{code}")):
+            files.append((f"{name}/{kind}", text))
+            want[f"{name}/{kind}"] = name
+        files.append((f"{name}/deep/er/plain.txt", "nothing here"))
+        want[f"{name}/deep/er/plain.txt"] = name
+    files.append(("other/tag.c", "// SPDX-License-Identifier: Homemade-1.0"))
+    want["other/tag.c"] = None
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string"), notices(spark)).collect()
+    assert {r.path: r.license_id for r in found} == want
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_equal_similarities_go_to_the_first_name(spark, order):
+    lines = ["SPDX-License-Identifier: MIT", "SPDX-License-Identifier: ISC"][::order]
+    files = [("a/both.c", "\n".join(lines)), ("b/LICENSE-1", lines[0]), ("b/LICENSE-2", lines[1]), ("b/x.c", "")]
+    found = {r.path: r.license_id for r in scan_licenses(spark.createDataFrame(files, "path string, text string"), notices(spark)).collect()}
+    assert found["a/both.c"] == "ISC" and found["b/x.c"] == "ISC"

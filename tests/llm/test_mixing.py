@@ -46,7 +46,7 @@ def test_mix_meets_targets(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 5}", 20 + i * 37 % 900) for i in range(3000)]
     rows += [(5000 + i, None, 300) for i in range(40)] + [(6000, "none", 0), (6001, "s1", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    got = mix_sources(docs, shards=16).collect()
+    got = mix_sources(docs, shard_words=50_000).collect()
     assert len(got) == len(rows)
     sizes, taken, target = defaultdict(int), defaultdict(int), {}
     for r in got:
@@ -57,15 +57,26 @@ def test_mix_meets_targets(spark):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
     assert target == pytest.approx(reshared(sizes, weights, 1.5 * sum(sizes.values()), 2))
-    assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] + 64 for s in sizes)
-    again = mix_sources(docs.repartition(9), shards=16).collect()
+    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] + 16 for s in sizes)
+    again = mix_sources(docs.repartition(9), shard_words=50_000).collect()
     assert {(r.doc_id, r.taken) for r in got} == {(r.doc_id, r.taken) for r in again}
 
 
+def test_small_sources_of_short_texts_get_their_share(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('s', id % 6) AS source", "20L AS size")
+    taken = defaultdict(int)
+    for r in mix_sources(docs).collect():
+        taken[r.source] += r.taken
+        assert r.source_size == 1000 and r.taken <= 40
+    # 9,000 words by weights 5, 2, 1, 5, 2, 1, of which the heavy sources can take 2,000 each.
+    want = {"s0": 2000, "s3": 2000, "s1": 5000 / 3, "s4": 5000 / 3, "s2": 2500 / 3, "s5": 2500 / 3}
+    assert all(abs(taken[s] - want[s]) <= 0.02 * want[s] for s in want)
+
+
 def test_mixed_texts_are_the_words_taken(spark):
     rows = [(i, "a" if i % 4 else "b", " one\t two\n" * (i % 50), "extra") for i in range(200)] + [(900, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size string")
-    mix = mixed_texts(docs, shards=4)
+    mix = mixed_texts(docs, shard_words=500)
     assert mix.columns == docs.columns
     texts = {r.doc_id: r.text for r in docs.collect()}
     words = defaultdict(int)
@@ -73,7 +84,7 @@ def test_mixed_texts_are_the_words_taken(spark):
         assert texts[r.doc_id].startswith(r.text)
         words[r.doc_id] += len(r.text.split())
     sized = docs.select("doc_id", "source", word_count(docs.text).alias("size"))
-    assert dict(words) == {r.doc_id: r.taken for r in mix_sources(sized, shards=4).collect() if r.taken}
+    assert dict(words) == {r.doc_id: r.taken for r in mix_sources(sized, shard_words=500).collect() if r.taken}
 
 
 def test_empty_tables(spark):

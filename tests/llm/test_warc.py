@@ -60,6 +60,34 @@ def test_a_record_that_breaks_off_is_an_error():
         list(records_in_range(io.BytesIO(member[:-9000]), 0, 100))
 
 
+def test_archives_inside_an_archive_are_payload():
+    inner = b"".join(warc_member(f"inner{i}", "u", os.urandom(900), None) for i in range(300))
+    # Stored blocks keep the inner members in the file as they are.
+    archive = gzip.compress(gzip.decompress(warc_member("archive", "u", inner, None)), 0)
+    members = [warc_member("before", "u", b"x", None), archive, warc_member("after", "u", b"y", None)]
+    data = b"".join(members)
+    assert data.count(MAGIC) > 200
+    for size in (20_011, 100_000):
+        found = [r for s in range(0, len(data), size) for r in records_in_range(io.BytesIO(data), s, min(s + size, len(data)))]
+        assert [parse_record(r)["record_id"] for r in found] == ["before", "archive", "after"]
+
+
+def test_all_records_of_one_member_are_read():
+    records = [gzip.decompress(warc_member(str(i), "u", b"\r\n\r\nWARC/1.0" * i, None)) for i in range(5)]
+    data = gzip.compress(b"".join(records)) + warc_member("5", "u", b"", None)
+    found = list(records_in_range(io.BytesIO(data), 0, len(data)))
+    assert found[:5] == records and [parse_record(r)["record_id"] for r in found] == list("012345")
+
+
+def test_damage_is_an_error_in_some_range():
+    members = [warc_member(str(i), "u", os.urandom(5000), None) for i in range(60)]
+    data = bytearray(b"".join(members))
+    data[170_000:170_050] = bytes(50)
+    with pytest.raises(ValueError, match="damaged"):
+        for s in range(0, len(data), 30_000):
+            list(records_in_range(io.BytesIO(bytes(data)), s, min(s + 30_000, len(data))))
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert read_warc(spark, str(tmp_path / "none")).count() == 0
