@@ -33,22 +33,22 @@ def license_passages(text: Column) -> Column:
 
 
 def notice_similarity(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """``passage, license_id, similarity``: the template nearest to each distinct passage that shares a term.
+    """``digest, license_id, similarity``: the template nearest to each of ``passages`` (``digest, passage``) that shares a term.
 
     Cosine of sparse TF-IDF vectors. Terms are weighed by how few of all passages and templates have
     them, counted over the whole table. Equal similarities go to the first ``license_id``.
     """
     spark = passages.sparkSession
-    template = F.concat("license_id", F.lit("\n"), "text").alias("template")
-    both = passages.select("passage", F.lit(None).cast("string").alias("template"), F.col("passage").alias("text")).union(
+    template = F.concat("license_id", F.lit("\n"), F.sha1("text")).alias("template")
+    both = passages.select("digest", F.lit(None).cast("string").alias("template"), F.col("passage").alias("text")).union(
         templates.select(F.lit(None).cast("string"), template, "text")
     )
-    counts = both.select("passage", "template", F.explode(terms(F.col("text"))).alias("term"))
-    counts = write_table(counts.groupBy("passage", "template", "term").count(), new_output_dir(spark, "notice-terms"))
+    counts = both.select("digest", "template", F.explode(terms(F.col("text"))).alias("term"))
+    counts = write_table(counts.groupBy("digest", "template", "term").count(), new_output_dir(spark, "notice-terms"))
     rarity = counts.groupBy("term").agg(F.count("*").alias("having"))
     n = both.count()
     weighed = counts.join(rarity, "term").withColumn("weight", F.col("count") * F.log(F.lit(1.0) + n / F.col("having")))
-    weighed = write_table(weighed.select("passage", "template", "term", "weight"), new_output_dir(spark, "notice-weights"))
+    weighed = write_table(weighed.select("digest", "template", "term", "weight"), new_output_dir(spark, "notice-weights"))
 
     def unit(key: str) -> DataFrame:
         own = weighed.where(F.col(key).isNotNull())
@@ -57,10 +57,10 @@ def notice_similarity(passages: DataFrame, templates: DataFrame) -> DataFrame:
         )
 
     known = write_table(unit("template").withColumnRenamed("unit", "template_unit"), new_output_dir(spark, "templates"))
-    products = unit("passage").join(broadcast_if_small(known), "term")
-    cosines = products.groupBy("passage", "template").agg(F.sum(F.col("unit") * F.col("template_unit")).alias("similarity"))
-    cosines = cosines.select("passage", F.substring_index("template", "\n", 1).alias("license_id"), "similarity")
-    first = Window.partitionBy("passage").orderBy(F.desc(F.round("similarity", 9)), "license_id")
+    products = unit("digest").join(broadcast_if_small(known), "term")
+    cosines = products.groupBy("digest", "template").agg(F.sum(F.col("unit") * F.col("template_unit")).alias("similarity"))
+    cosines = cosines.select("digest", F.substring_index("template", "\n", 1).alias("license_id"), "similarity")
+    first = Window.partitionBy("digest").orderBy(F.desc(F.round("similarity", 9)), "license_id")
     return cosines.withColumn("place", F.row_number().over(first)).where("place = 1").drop("place")
 
 
@@ -81,12 +81,13 @@ def scan_licenses(
     spark = files.sparkSession
     named = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     lines = named.where(F.col("text").rlike(CUE)).select("path", F.explode(license_passages(F.col("text"))).alias("line"))
-    lines = lines.select("path", F.array_join(terms(F.col("line")), " ").alias("passage")).distinct()
+    lines = lines.select("path", F.array_join(terms(F.col("line")), " ").alias("passage"))
+    lines = lines.withColumn("digest", F.sha1("passage")).dropDuplicates(["path", "digest"])
     lines = write_table(lines, new_output_dir(spark, "notice-lines"))
-    passages = lines.groupBy("passage").agg(F.count("*").alias("lines")).withColumn("digest", F.sha1("passage"))
+    passages = lines.groupBy("digest").agg(F.first("passage").alias("passage"), F.count("*").alias("lines"))
     nearest = notice_similarity(passages, templates).where(F.col("similarity") >= similarity)
-    nearest = write_table(passages.join(nearest, "passage").drop("passage"), new_output_dir(spark, "notices"))
-    own = join_groups(lines.select("path", F.sha1("passage").alias("digest")), nearest, "digest", "lines")
+    nearest = write_table(passages.drop("passage").join(nearest, "digest"), new_output_dir(spark, "notices"))
+    own = join_groups(lines.select("path", "digest"), nearest, "digest", "lines")
     best = F.min_by(F.struct("license_id", "similarity"), F.struct(-F.round("similarity", 9), "license_id")).alias("own")
     own = write_table(own.where("license_id is not null").groupBy("path").agg(best), new_output_dir(spark, "own-licenses"))
 
