@@ -25,10 +25,14 @@ REQUIRED_HEADERS = tuple(CSV_HEADERS[f] for f in REQUIRED_FIELDS)
 KNOWN_HEADERS = (*REQUIRED_HEADERS, CSV_HEADERS["block"])
 
 
-def _field(values: Column, header: Column, name: str) -> Column:
-    """The value under header ``name``; null when absent or empty."""
-    pos = F.array_position(header, F.lit(name))
-    return F.nullif(F.get(values, (pos - 1).cast("int")), F.lit(""))
+def _with_places(headers: DataFrame) -> DataFrame:
+    """Headers with the place of each raw field, found once per file and not again for every record."""
+    return headers.withColumns({f"at_{f}": (F.array_position("header", F.lit(CSV_HEADERS[f])) - 1).cast("int") for f in RAW_FIELDS})
+
+
+def _fields() -> list[Column]:
+    """The raw fields of a record's ``values``; null when absent or empty."""
+    return [F.nullif(F.get("values", F.col(f"at_{f}")), F.lit("")).alias(f) for f in RAW_FIELDS]
 
 
 def line_headers(lines: DataFrame) -> DataFrame:
@@ -40,11 +44,7 @@ def bind_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Raw text columns for every data line, bound by its file's header."""
     # Split before the join: a later filter on a field would otherwise split the line again inside the join.
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", split_csv_line(F.col("line")).alias("values"))
-    return data.join(headers, "file_name").select(
-        "file_name",
-        "line_no",
-        *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS],
-    )
+    return data.join(_with_places(headers), "file_name").select("file_name", "line_no", *_fields())
 
 
 def read_export_lines(lines: DataFrame) -> DataFrame:
@@ -112,9 +112,7 @@ def bind_text_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     are lines that repeat the header, as in files put together from several.
     """
     records = csv_records(lines).where(~F.col("line").isin("", "\r")).select("file_name", "line", split_csv_line(F.col("line")).alias("values"))
-    return records.join(headers, "file_name").where("line <> header_line").select(
-        "file_name", *[_field(F.col("values"), F.col("header"), CSV_HEADERS[f]).alias(f) for f in RAW_FIELDS]
-    )
+    return records.join(_with_places(headers), "file_name").where("line <> header_line").select("file_name", *_fields())
 
 
 def extract_name(folder: str) -> Column:
