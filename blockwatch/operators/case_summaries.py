@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from blockwatch.functions.spatial import METRES_PER_DEGREE_LATITUDE
 from blockwatch.functions.time import year_quarter
-from blockwatch.operators.cell_counts import SHAPE, area_counts, is_inside
+from blockwatch.operators.cell_counts import SHAPE, area_counts
+from blockwatch.operators.point_squares import is_inside
 from blockwatch.operators.requests import distinct_areas, prepare_requests
 
 PLACE = ("latitude", "longitude", "quarter")
