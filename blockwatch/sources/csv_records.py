Read CSV files twice instead of five times when loading them

Symptom: load_csv_extracts read every CSV line five times: for the check of the headers, for the headers again, for the ends of the blocks, for the list of blocks and for the records. It also shuffled all lines to join them with one header per file.
Evidence: On 1,424,471 incidents the job read 10,118,576 rows, wrote 331 MB of shuffle and took 1,692 CPU seconds a GB (0.64 GB of disk).
Fix: One pass now finds the first line and the quoting state of every block. Headers and record borders come from that small result, whose size is known, so Spark can broadcast the headers without a shuffle. Lines go through Python a second time only if some field holds a line break, and only blocks around a broken record are read once more.
Effect: at 1 GB of input CPU 1325 -> 938 s, shuffle 3.34 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 5.98 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6251 -> 4559 s, shuffle 20.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 81.29 -> 35.88 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1181 -> 890 s, shuffle 3.30 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 5.96 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,7 +2,8 @@
 
 Spark hands a large file to its tasks in blocks of whole lines. Whether a block starts inside a quoted field depends on all text
 before it. So each block first tells how it ends in either case, and the answers are chained per file. Then each
-block puts its own records together, and the few that cross a border are joined from their parts.
+block puts its own records together, and the few that cross a border are joined from their parts. Where no field
+has a line break, the lines are the records.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ _FROM_FIELD = re.compile(f"{_FIELD}(?:,{_FIELD})*+")
 _FROM_INSIDE = re.compile(f'(?:[^"]++|"")*+"[^,]*+(?:,{_FIELD})*+')
 
 _PARTS = "file_name string, block_start long, line string, part string"
+_BLOCK_COLUMNS = ["file_name", "block_start", "first_line", "from_outside", "from_inside", "breaks"]
+_BLOCKS = "file_name string, block_start long, first_line string, from_outside boolean, from_inside boolean, breaks boolean"
 
 
 def ends_inside(line: str, inside: bool) -> bool:
@@ -38,42 +41,46 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], pa.RecordB
         yield (batch.column("file_name")[a].as_py(), int(starts[a])), batch.slice(a, b - a)
 
 
-def _block_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block, whether it ends inside a field if it starts outside, and if it starts inside."""
+def _block_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block its first line, whether it ends inside a field if it starts outside and if it starts inside, and whether one of its lines ends inside a field in the first case."""
+    first_lines: dict[tuple[str, int], pa.Array] = {}
     ends: dict[tuple[str, int], list[bool]] = {}
     for batch in batches:
         for block, rows in _blocks(batch):
-            state = ends.setdefault(block, [False, True])
-            for line in rows.column("line").to_pylist():
-                state[:] = ends_inside(line, state[0]), ends_inside(line, state[1])
+            column = rows.column("line")
+            if block not in ends:
+                first_lines[block], ends[block] = column.take(pa.array([0])), [False, True, False]
+            outside, inside, breaks = ends[block]
+            for line in column.filter(pc.match_substring(column, '"')).to_pylist():
+                same = outside == inside
+                outside = ends_inside(line, outside)
+                inside = outside if same else ends_inside(line, inside)
+                breaks |= outside
+            ends[block] = [outside, inside, breaks]
     if ends:
         names, starts = zip(*ends)
-        outside, inside = zip(*ends.values())
-        yield pa.record_batch([names, starts, outside, inside], ["file_name", "block_start", "from_outside", "from_inside"])
+        yield pa.record_batch([names, starts, pa.concat_arrays(first_lines.values()), *map(pa.array, zip(*ends.values()))], _BLOCK_COLUMNS)
 
 
-def blocks_inside_fields(lines: DataFrame) -> set[tuple[str, int]]:
-    """The blocks, by file and start, that begin inside a quoted field.
+def text_blocks(lines: DataFrame) -> DataFrame:
+    """``file_name, block_start, first_line, from_outside, from_inside, breaks`` of every block, by one job over all lines when it is called.
 
-    Only lines with quotes matter. What reaches the driver is at most one entry per block, as the list of
-    blocks itself does.
+    The driver keeps these rows, one per block, as it keeps Spark's own list of the blocks. So files are not read again for them.
     """
-    ends = lines.where(F.contains("line", F.lit('"'))).select("file_name", "block_start", "line").mapInArrow(
-        _block_ends, "file_name string, block_start long, from_outside boolean, from_inside boolean"
-    )
-    in_order = ends.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("block_start", "from_outside", "from_inside"))).alias("blocks"))
-    # After each block with quotes: the state, and where the state is "inside", from which block on.
-    start = F.struct(F.lit(False).alias("inside"), F.array().cast("array<struct<after:bigint,inside:boolean>>").alias("changes"))
+    found = lines.select("file_name", "block_start", "line").mapInArrow(_block_summaries, _BLOCKS)
+    return lines.sparkSession.createDataFrame(found.toArrow())
 
-    def step(seen, block):
-        inside = F.when(seen["inside"], block["from_inside"]).otherwise(block["from_outside"])
-        change = F.array(F.struct(block["block_start"].alias("after"), inside.alias("inside")))
-        return F.struct(inside.alias("inside"), F.when(inside == seen["inside"], seen["changes"]).otherwise(F.concat(seen["changes"], change)).alias("changes"))
 
-    changes = in_order.select("file_name", F.aggregate("blocks", start, step)["changes"].alias("changes")).where(F.size("changes") > 0)
-    blocks = lines.select("file_name", "block_start").distinct().where("block_start > 0").join(changes, "file_name")
-    latest = F.element_at(F.filter("changes", lambda c: c["after"] < F.col("block_start")), -1)
-    return {(r.file_name, r.block_start) for r in blocks.where(F.size(F.filter("changes", lambda c: c["after"] < F.col("block_start"))) > 0).where(latest["inside"]).collect()}
+def blocks_around_borders(blocks: DataFrame) -> dict[tuple[str, int], bool]:
+    """The blocks, by file and start, that begin or end inside a quoted field, with whether they begin there."""
+    ends = {(b.file_name, b.block_start): (b.from_outside, b.from_inside) for b in blocks.collect()}
+    found, file, inside = {}, None, False
+    for block in sorted(ends):
+        starts_inside = inside and block[0] == file
+        file, inside = block[0], ends[block][starts_inside]
+        if starts_inside or inside:
+            found[block] = starts_inside
+    return found
 
 
 def _record_parts(batches: Iterator[pa.RecordBatch], starting_inside: set[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
@@ -119,18 +126,27 @@ def _record_parts(batches: Iterator[pa.RecordBatch], starting_inside: set[tuple[
         yield rows(["\n".join(open_lines)], "middle" if crosses else "start")
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """``file_name, line`` of every record, from ``line, file_name, block_start`` rows as Spark reads them.
+def csv_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``file_name, line`` of every record, from ``line, file_name, block_start`` rows as Spark reads them and their ``text_blocks``.
 
-    Runs one job over the lines with quotes when it is called. A field still open at the end of its file ends there.
+    A field still open at the end of its file ends there.
     """
-    inside = blocks_inside_fields(lines)
-    parts = lines.select("file_name", "block_start", "line").mapInArrow(lambda batches: _record_parts(batches, inside), _PARTS)
+    if blocks.where("breaks").isEmpty():
+        return lines.select("file_name", "line")
+    around = blocks_around_borders(blocks)
+    inside = {block for block, starts_inside in around.items() if starts_inside}
+
+    def parts(of: DataFrame) -> DataFrame:
+        return of.select("file_name", "block_start", "line").mapInArrow(lambda batches: _record_parts(batches, inside), _PARTS)
+
     if not inside:
-        return parts.select("file_name", "line")
-    whole = parts.where("part is null").select("file_name", "line")
+        return parts(lines).select("file_name", "line")
+    whole = parts(lines).where("part is null").select("file_name", "line")
+    # Only blocks around such borders are put together again. A broadcast join keeps their lines in order.
+    near = F.broadcast(lines.sparkSession.createDataFrame(list(around), "file_name string, block_start long"))
     # Along a file, parts come as start, middle..., end; a block's end part precedes its start part.
-    crossing = parts.where("part is not null").withColumn("place", F.struct("block_start", F.col("part") == "start"))
+    crossing = parts(lines.join(near, ["file_name", "block_start"], "leftsemi")).where("part is not null")
+    crossing = crossing.withColumn("place", F.struct("block_start", F.col("part") == "start"))
     last = F.array_sort(F.collect_list(F.struct("place", "part", "line")))
     joined = crossing.groupBy("file_name").agg(last.alias("parts"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blockwatch.columns import CSV_HEADERS, RAW_FIELDS, REQUIRED_FIELDS
 from blockwatch.functions.text import split_csv_line
-from blockwatch.sources.csv_records import csv_records
+from blockwatch.sources.csv_records import csv_records, text_blocks
 
 REQUIRED_HEADERS = tuple(CSV_HEADERS[f] for f in REQUIRED_FIELDS)
 KNOWN_HEADERS = (*REQUIRED_HEADERS, CSV_HEADERS["block"])
@@ -98,20 +98,19 @@ def text_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def text_headers(lines: DataFrame) -> DataFrame:
-    """``file_name, header_line, header`` of every file in ``text_lines`` rows: its first line."""
-    placed = lines.where("block_start = 0").withColumn("place", F.monotonically_increasing_id())
-    first = placed.groupBy("file_name").agg(F.min_by("line", "place").alias("header_line"))
-    return first.withColumn("header", split_csv_line(F.col("header_line")))
+def text_headers(blocks: DataFrame) -> DataFrame:
+    """``file_name, header_line, header`` of every file in ``text_blocks`` rows: its first line."""
+    first = blocks.where("block_start = 0").dropDuplicates(["file_name"])
+    return first.select("file_name", F.col("first_line").alias("header_line"), split_csv_line(F.col("first_line")).alias("header"))
 
 
-def bind_text_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """``file_name`` and the raw text fields of every record in ``text_lines`` rows.
+def bind_text_lines(lines: DataFrame, headers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``file_name`` and the raw text fields of every record in ``text_lines`` rows, given their ``text_blocks``.
 
     Fields go by the file's own header, its first line, and keep their line breaks. Empty lines are no records, nor
     are lines that repeat the header, as in files put together from several.
     """
-    records = csv_records(lines).where(~F.col("line").isin("", "\r")).select("file_name", "line", split_csv_line(F.col("line")).alias("values"))
+    records = csv_records(lines, blocks).where(~F.col("line").isin("", "\r")).select("file_name", "line", split_csv_line(F.col("line")).alias("values"))
     return records.join(_with_places(headers), "file_name").where("line <> header_line").select("file_name", *_fields())
 
 
@@ -135,6 +134,7 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     if not paths:
         raise ValueError("no input files given")
     lines = text_lines(spark.read.option("lineSep", "\n").text(paths))
-    headers = text_headers(lines)
+    blocks = text_blocks(lines)
+    headers = text_headers(blocks)
     require_columns(headers)
-    return bind_text_lines(lines, headers)
+    return bind_text_lines(lines, headers, blocks)

@@ -18,6 +18,7 @@ from blockwatch.operators.hotspots import with_grid_cell
 from blockwatch.operators.normalize import located, normalize_incidents
 from blockwatch.operators.requests import request_area_totals
 from blockwatch.operators.snapshot import SNAPSHOT_COLUMNS, latest_versions, snapshot_versions
+from blockwatch.sources.csv_records import text_blocks
 from blockwatch.sources.export_files import bind_text_lines, text_headers, text_lines
 from blockwatch.streaming.sinks import EPOCH, latest_per_key, read_epochs, write_epoch
 
@@ -77,7 +78,8 @@ def start_file_load(files: DataFrame, table_dir: str, checkpoint_dir: str, trigg
     """Load each landing CSV file, bound by its own header, into the incident table."""
 
     def load(batch: DataFrame) -> DataFrame:
-        return normalize_incidents(bind_text_lines(batch, text_headers(batch))).select(*INCIDENT_COLUMNS)
+        blocks = text_blocks(batch)
+        return normalize_incidents(bind_text_lines(batch, text_headers(blocks), blocks)).select(*INCIDENT_COLUMNS)
 
     writer = files.writeStream.foreachBatch(write_epoch(table_dir, load))
     return _start(writer, checkpoint_dir, trigger_once).start()

@@ -44,6 +44,26 @@ def test_quoted_line_breaks_survive_any_block_border(spark, tmp_path, block):
     assert sorted(got, key=repr) == sorted(wanted, key=repr)
 
 
+@pytest.mark.parametrize("text, python", [("x", False), ("two\nlines", True)])
+def test_records_come_from_one_more_scan_without_a_shuffle(spark, tmp_path, text, python):
+    rows = [[text] * len(HEADERS), [""] * len(HEADERS), ["NA"] * len(HEADERS)] * 2
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(written(rows, "\n"))
+    (tmp_path / "empty.csv").write_text("")
+    records = read_csv_files(spark, str(tmp_path))
+    assert sorted(r.ward or "" for r in records.collect()) == sorted(["", "NA", text] * 4)
+    plan = records._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan text") == 1
+    assert not any("Exchange hashpartitioning(file_name" in line for line in plan.splitlines() if "line" in line)
+    assert ("MapInArrow" in plan) is python
+
+
+def test_folder_without_lines_lacks_all_columns(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    with pytest.raises(ValueError, match="Case Number"):
+        read_csv_files(spark, str(tmp_path))
+
+
 def test_where_lines_end():
     cases = [("a,b", False, False), ('a,"b', False, True), ('"', False, True), ('a "quote', False, False), ("", False, False), ("", True, True),
              ('b",c', True, False), ('b"",c', True, True), ('b""",c', True, False), ('b","c', True, True), ('"a""b"\r', False, False)]
