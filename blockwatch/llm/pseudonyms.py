Find personal data with far fewer pattern attempts per character

Symptom: pseudonymous_documents spent most of its CPU time on text without personal data, and milliseconds on each value that it replaced.
Evidence: 1,476 CPU seconds a GB on 0.10 GB of documents. In a local profile of a third of them, the search took 15.6 of 24.2 s: every kind of data was tried at every character. The permuted digits of a number were also computed again for each digit put in place.
Fix: Each kind is only tried at characters that can begin it, and e-mail addresses only in texts with an @. Permuted digits are computed once per value, and replacements once per text instead of once per gap between them.
Effect: at 0.6 GB of input CPU 971 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 77 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9463 -> 1489 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 216 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 561 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 54 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,12 +7,14 @@ reverse it. E-mail addresses and access tokens, which have no such range, get ke
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwatch.llm.text import or_empty
 
-EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,24}"
+EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,24}"
 MONTH = "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
 DATE = "|".join([
     r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
@@ -32,12 +34,23 @@ ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3
 # A date, phone or person's number after a card is not part of it.
 CARD = rf"(?<![\d-])\d(?:(?:[ -](?!{DATE}|{PERSON}|{PHONE}))?\d){{12,18}}(?!\d)"
 SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{40}(?![0-9A-Za-z])"
-ANY = "|".join([EMAIL, DATE, ADDRESS, PERSON, PHONE, ACCOUNT, CARD, SECRET])
+# Kinds are only tried at characters that can begin them, which most of a text are not.
+UNADDRESSED = "|".join([
+    rf"(?=[0-9+(])(?:{DATE}|{ADDRESS}|{PERSON}|{PHONE}|{CARD}|{SECRET})",
+    rf"(?=[A-Z])(?:{DATE}|{ACCOUNT})",
+    rf"(?=[a-f]){SECRET}",
+])
+ANY = f"{EMAIL}|{UNADDRESSED}"
 ROUNDS = 8
 # The Gregorian calendar repeats after 400 years of 146,097 days.
 FIRST_DAY, CALENDAR = "1800-01-01", (189, 773)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def keyed(secret: str, *parts: Column) -> Column:
     """Hex SHA-256 of the key and the parts."""
     return F.sha2(F.concat_ws("\x1f", F.lit(secret), *[p.cast("string") for p in parts], F.lit(secret)), 256)
@@ -68,7 +81,7 @@ def permuted_digits(digits: Column, kind: str, secret: str) -> Column:
         return F.concat(F.lit("1"), F.repeat(F.lit("0"), n)).cast("long")
 
     mixed = feistel(F.substring(digits, F.lit(1), left), F.substring(digits, left + 1, right), size(left), size(right), kind, secret)
-    return F.concat(F.lpad(mixed.high.cast("string"), left, F.lit("0")), F.lpad(mixed.low.cast("string"), right, F.lit("0")))
+    return once(mixed, lambda m: F.concat(F.lpad(m.high.cast("string"), left, F.lit("0")), F.lpad(m.low.cast("string"), right, F.lit("0"))))
 
 
 def luhn_sum(digits: Column, doubled_from_end: int) -> Column:
@@ -84,13 +97,13 @@ def luhn_sum(digits: Column, doubled_from_end: int) -> Column:
 
 def in_format(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced, in order, by ``digits``."""
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+    start = F.struct(F.lit("").alias("text"), F.when(value.rlike("[0-9]"), digits).alias("left"))
 
     def put(state: Column, c: Column) -> Column:
         is_digit = c.rlike("[0-9]")
         return F.struct(
-            F.concat(state.text, F.when(is_digit, F.substring(digits, state.next, F.lit(1))).otherwise(c)).alias("text"),
-            (state.next + is_digit.cast("int")).alias("next"),
+            F.concat(state.text, F.when(is_digit, F.substring(state.left, 1, 1)).otherwise(c)).alias("text"),
+            F.when(is_digit, F.substring(state.left, F.lit(2), F.length(state.left))).otherwise(state.left).alias("left"),
         )
 
     return F.aggregate(F.split(value, ""), start, put).text
@@ -182,7 +195,7 @@ def pseudonym(value: Column, secret: str) -> Column:
     """``kind`` and ``pseudonym`` of one matched value; null if its check fails, so that it stays as it is."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), "card", secret)
-    card = F.concat(body, F.pmod(-luhn_sum(body, 0), F.lit(10)).cast("string"))
+    card = once(body, lambda b: F.concat(b, F.pmod(-luhn_sum(b, 0), F.lit(10)).cast("string")))
     date = moved_date(value, secret)
     plain = F.regexp_replace(value, " ", "")
     holder = F.substring(plain, F.lit(5), F.length(plain))
@@ -194,7 +207,7 @@ def pseudonym(value: Column, secret: str) -> Column:
     part = F.transform(F.split(value, r"\."), lambda p: p.try_cast("int"))
     half = F.lit(1 << 16)
     host = feistel(part[0] * 256 + part[1], part[2] * 256 + part[3], half, half, "address", secret)
-    octets = [F.floor(host.high / 256), host.high % 256, F.floor(host.low / 256), host.low % 256]
+    address = once(host, lambda h: F.concat_ws(".", *[o.cast("string") for half in (h.high, h.low) for o in (F.floor(half / 256), half % 256)]))
 
     def found(kind: str, text: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), text.alias("pseudonym"))
@@ -206,7 +219,7 @@ def pseudonym(value: Column, secret: str) -> Column:
         F.when(whole(EMAIL), found("email", F.concat(F.substring(keyed(secret, F.lit("email"), F.lower(value)), 1, 16), F.lit("@mail.invalid"))))
         .when(whole(SECRET), found("secret", F.substring(keyed(secret, F.lit("secret"), value), 1, 40)))
         .when(whole(DATE), F.when(date.isNotNull(), found("date", date)))
-        .when(whole(ADDRESS), F.when(F.forall(part, lambda p: p <= 255), found("address", F.concat_ws(".", *[o.cast("string") for o in octets]))))
+        .when(whole(ADDRESS), F.when(F.forall(part, lambda p: p <= 255), found("address", address)))
         .when(whole(PERSON), found("person", in_format(value, permuted_digits(digits, "person", secret))))
         .when(whole(PHONE), found("phone", in_format(value, permuted_digits(digits, "phone", secret))))
         .when(whole(ACCOUNT) & (account_rest(plain) == 1), found("account", in_format(value, account)))
@@ -222,7 +235,9 @@ def with_pseudonyms(docs: DataFrame, secret: str, text_col: str = "text", found_
     bank accounts (IBAN) theirs, and their pseudonyms do; dates must exist, in the years 1800 to 2199; network addresses must be valid. What
     fails its check stays. Null texts stay null, with nothing found.
     """
-    values = F.regexp_extract_all(or_empty(F.col(text_col)), F.lit(ANY), F.lit(0))
+    searched = or_empty(F.col(text_col))
+    with_address, without = [F.regexp_extract_all(searched, F.lit(pattern), F.lit(0)) for pattern in (ANY, UNADDRESSED)]
+    values = F.when(F.contains(searched, F.lit("@")), with_address).otherwise(without)
     kept = [c for c in docs.columns if c != found_col]
     matched = docs.select(*[F.col(f"`{c}`") for c in kept], values.alias(found_col))
     replaced = F.transform(found_col, lambda v: F.struct(v.alias("value"), checked_part(v).alias("part")))
@@ -236,7 +251,7 @@ def with_pseudonyms(docs: DataFrame, secret: str, text_col: str = "text", found_
         return F.coalesce(F.concat(F.substring(v.value, F.lit(1), at - 1), v.new.pseudonym, after), v.value)
 
     new = F.transform(found_col, rewritten)
-    rebuilt = F.array_join(F.transform(between, lambda t, i: F.concat(t, F.coalesce(F.get(new, i), F.lit("")))), "")
+    rebuilt = F.array_join(F.zip_with(between, new, lambda t, n: F.concat(t, F.coalesce(n, F.lit("")))), "")
     text = F.when(F.col(found_col).isNull(), F.col(text_col)).otherwise(rebuilt)
     only = F.filter(F.transform(found_col, lambda v: v.new), lambda n: n.isNotNull())
     none = F.array().cast("array<struct<kind:string,pseudonym:string>>")

@@ -3,7 +3,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from blockwatch.llm.pseudonyms import CALENDAR, feistel, permuted_digits, with_pseudonyms
+from blockwatch.llm import pseudonyms
+from blockwatch.llm.pseudonyms import CALENDAR, feistel, in_format, permuted_digits, with_pseudonyms
 
 # All personal data here is made up for the test.
 TEXTS = [
@@ -88,3 +89,33 @@ def test_dates_in_either_order_never_share_a_pseudonym(spark):
     texts = {f"{d:%m/%d/%Y}" for d in days} | {f"{d:%d/%m/%Y}" for d in days}
     rows = with_pseudonyms(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
     assert len({r.text for r in rows}) == len(texts)
+
+
+def test_every_kind_is_found_at_any_character(spark):
+    # Personal data made up for the test.
+    data = ["jo@x.com", "2020-01-31", "May 4, 2001", "4 June 1999", "10.0.0.1", "123-45-6789", "(555) 123-4567", "+49 30 1234567", "DE89 3704 0044 0532 0130 00",
+            "4111 1111 1111 1111", "ab12" * 10, "12ab" * 10, "x" * 70 + "@y.org"]
+    texts = [before + value + after for value in data for before in ("", "é", "a", "7", "(", "@ ", ". ") for after in ("", " jo@x.com", "9")] + [None, "", "@"]
+    kinds = [pseudonyms.EMAIL, pseudonyms.DATE, pseudonyms.ADDRESS, pseudonyms.PERSON, pseudonyms.PHONE, pseudonyms.ACCOUNT, pseudonyms.CARD, pseudonyms.SECRET]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [F.regexp_extract_all("text", F.lit(pattern), F.lit(0)) for pattern in ("|".join(kinds), pseudonyms.ANY)]
+    assert docs.where(~found[0].eqNullSafe(found[1])).collect() == []
+    without = F.regexp_extract_all("text", F.lit(pseudonyms.UNADDRESSED), F.lit(0))
+    assert docs.where(~F.contains("text", F.lit("@"))).where(found[0] != without).collect() == []
+
+
+def test_digits_are_permuted_once_per_value(spark):
+    value = F.col("value")
+    new = spark.createDataFrame([("12-34",), ("",), (None,)], "value string").select(in_format(value, permuted_digits(F.regexp_replace(value, "-", ""), "t", "k")).alias("new"))
+    assert [r.new and re.sub(r"\d", "0", r.new) for r in new.collect()] == ["00-00", "", None]
+    plan = new._jdf.queryExecution().analyzed().toString()
+    # Each of the permutation's two branches has one digest, and both are in the value that the steps start from.
+    assert plan.count("sha2(") == 2
+
+
+def test_an_account_of_letters_keeps_them(spark):
+    # An account number made up for the test, with right check digits.
+    letters = "ABCDEFGHIJKL"
+    checks = 98 - int("".join(str(int(c, 36)) for c in letters + "GB00")) % 97
+    row = with_pseudonyms(spark.createDataFrame([(f"To GB{checks:02}{letters}.",)], "text string"), "key").first()
+    assert [f.kind for f in row.found] == ["account"] and row.text == f"To GB{checks:02}{letters}."
